@@ -40,6 +40,8 @@ def _norm(v):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.to_pydatetime()
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
