@@ -61,18 +61,26 @@ def merge_latest(target: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(both, ["time", "city"], "temperature").select(*cols)
 
 
+def reading_batch(temperature: DataFrame) -> DataFrame:
+    """Raw temperature rows as a mergeable batch: valid times only."""
+    return valid_times(temperature).select("time", "city", "temperature", "ingested_at")
+
+
 def upsert_readings_table(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
-    """Merge ``batch`` into the de-duplicated reading table stored at ``table_dir``.
+    """Merge ``batch`` into the de-duplicated reading table kept under ``table_dir``.
 
-    The merged table is written to a new version folder and the result is
-    read back from there, so the previous version stays intact until the
-    merge has fully succeeded (a lost executor only re-runs the write).
-    Returns the table after the merge.
+    Each merge writes the merged table as a new version folder
+    (``v000000``, ``v000001``, ...) and returns it read back from there, so
+    the previous version stays readable until the new one is complete and a
+    lost executor only re-runs part of the write. Merging the same batch
+    twice yields a version equal to the one before.
     """
     versions = sorted(v for v in os.listdir(table_dir) if v.startswith("v")) if os.path.isdir(table_dir) else []
-    current = spark.read.parquet(os.path.join(table_dir, versions[-1])) if versions else None
-    merged = batch.select("time", "city", "temperature", "ingested_at") if current is None else merge_latest(current, batch)
-    merged = latest_per_key(merged, ["time", "city"], "temperature").select("time", "city", "temperature", "ingested_at")
+    cols = ["time", "city", "temperature", "ingested_at"]
+    if versions:
+        merged = merge_latest(spark.read.parquet(os.path.join(table_dir, versions[-1])), batch)
+    else:
+        merged = latest_per_key(batch, ["time", "city"], "temperature").select(*cols)
     nxt = os.path.join(table_dir, f"v{len(versions):06d}")
     merged.write.mode("errorifexists").parquet(nxt)
     return spark.read.parquet(nxt)
