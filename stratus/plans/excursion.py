@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.rules import SEASONS, season_of
 from stratus.operators.ranking import previous_rank, top_n_per_group
+from stratus.operators.robust import cut_lineage
 from stratus.operators.stations import attach_country
 from stratus.operators.temporal import localize, valid_times
 from stratus.plans.sql_snippets import PARSED_TIME, local_time
@@ -125,7 +126,8 @@ def excursion_leaders_yoy_frame(
     city that was 4th shows NULL; a city without a country never matches.
     """
     excursion = seasonal_excursion_frame(midday_seasons_frame(temperature, zones, [previous, year]))
-    ranked = excursion_ranks_frame(excursion, registry, top_n)
+    # both sides of the comparison read the same small ranking: materialise it once
+    ranked = cut_lineage(excursion_ranks_frame(excursion, registry, top_n))
     current = ranked.where(F.col("year") == year)
     earlier = ranked.where(F.col("year") == previous)
     joined = previous_rank(current, earlier, ["city", "country"], "rank", f"rank_{previous}", guard="country")
@@ -151,7 +153,7 @@ def excursion_leaders_all_years_frame(
 ) -> DataFrame:
     """Every local year's leaders per country with their rank in the year before."""
     excursion = seasonal_excursion_frame(midday_seasons_frame(temperature, zones))
-    ranked = excursion_ranks_frame(excursion, registry, top_n)
+    ranked = cut_lineage(excursion_ranks_frame(excursion, registry, top_n))
     earlier = ranked.withColumn("year", F.col("year") + 1)
     joined = previous_rank(ranked, earlier, ["city", "country", "year"], "rank", "prev_rank", guard="country")
     return joined.select("year", "country", "rank", "city", "cold", "hot", "thermal_excursion", "prev_rank")
