@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.time import utc_wall_clock
+from stratus.operators.geo import nearest_other
 from stratus.operators.stations import attach_registry, station_dimension as build_dimension
 from stratus.operators.temporal import localize, valid_times, with_time
 from stratus.plans.sql_snippets import PARSED_TIME, local_time
@@ -110,6 +111,28 @@ def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def station_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each registered location, the nearest other city by great-circle distance."""
+    located = read_registry(spark, data_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return nearest_other(located, "city", "latitude", "longitude")
+
+
+# DuckDB statement of the nearest other city of each registered location (all pairs).
+STATION_NEAREST_NEIGHBORS_SQL = """
+WITH l AS (SELECT DISTINCT City AS city, Latitude AS latitude, Longitude AS longitude
+           FROM city_attributes WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL),
+p AS (SELECT a.city, a.latitude, a.longitude, b.city AS neighbor, b.latitude AS neighbor_latitude,
+             b.longitude AS neighbor_longitude,
+             2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))
+               AS distance_km
+      FROM l a JOIN l b ON a.city <> b.city),
+r AS (SELECT *, row_number() OVER (PARTITION BY city, latitude, longitude
+                                   ORDER BY distance_km, neighbor, neighbor_latitude, neighbor_longitude) AS rn FROM p)
+SELECT city, latitude, longitude, neighbor, neighbor_latitude, neighbor_longitude, distance_km FROM r WHERE rn = 1
+"""
+
+
 # DuckDB statement of the station dimension.
 STATION_DIMENSION_SQL = """
 SELECT r.City AS city, r.Country AS country, r.Latitude AS latitude, r.Longitude AS longitude, z.timezone
