@@ -73,3 +73,15 @@ def utc_instant(wall: Column | str) -> Column:
     return F.timestamp_micros(
         F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(wall))
     )
+
+
+def zone_of(city: Column | str, zones: dict[str, str]) -> Column:
+    """Zone of a city from a literal ``{city: zone}`` mapping, NULL when absent.
+
+    For small fixed lookups; a zone table is joined instead (see
+    ``operators.stations.attach_zone``).
+    """
+    pairs = []
+    for name, zone in sorted(zones.items()):
+        pairs += [F.lit(name), F.lit(zone)]
+    return F.try_element_at(F.create_map(*pairs), _col(city))
