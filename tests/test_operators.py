@@ -185,3 +185,31 @@ def test_zone_of_literal_mapping(spark):
     df = spark.createDataFrame([("A",), ("B",), (None,)], "city string")
     got = [r.z for r in df.select(zone_of("city", {"A": "Asia/Jerusalem"}).alias("z")).collect()]
     assert got == ["Asia/Jerusalem", None, None]
+
+
+def test_weighted_alignment_stats_equal_the_materialised_join(spark):
+    from stratus.operators.aligned_stats import per_key_moments, weighted_summary, with_alignment_weights
+    from stratus.functions.stats import metric_summary
+
+    # made-up readings: copies, re-sends, NULL times and values, a constant group
+    t = spark.createDataFrame(
+        [(1, "A", 1.0), (1, "A", 1.0), (1, "A", 3.0), (2, "A", None), (None, "A", 7.0), (3, "B", 5.0), (3, "B", 5.0)],
+        "time int, city string, temperature double",
+    )
+    p = spark.createDataFrame(
+        [(1, "A", 10.0), (1, "A", 11.0), (2, "A", 12.0), (None, "A", 13.0), (4, "B", 14.0)],
+        "time int, city string, pressure double",
+    )
+    frames = {"temperature": t, "pressure": p}
+    weighted = with_alignment_weights(per_key_moments(frames), list(frames)).withColumn("g", F.col("city"))
+    got = {r.g: r for r in weighted_summary(weighted, ["g"], list(frames)).collect()}
+    aligned = align_feeds(frames).withColumn("g", F.col("city"))
+    want = {r.g: r for r in aligned.groupBy("g").agg(*metric_summary(list(frames))).collect()}
+    assert set(got) == set(want)
+    for g in want:
+        for col in want[g].asDict():
+            if col == "g":
+                continue
+            a, b = got[g][col], want[g][col]
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12), (g, col, a, b)
+    assert got["B"].std_temperature == 0.0
