@@ -131,7 +131,9 @@ def spring_clear_day_ranking_frame(descriptions: DataFrame, registry: DataFrame)
 
     ``rank`` is 1 + the number of distinct cities with strictly more clear
     days, so ties share a rank; a city listed twice in the registry appears
-    once per registry row.
+    once per registry row. Ranks come from a histogram of day counts per
+    (country, year) (at most one row per possible count), never from a
+    window over all the cities of a country.
     """
     daily = daily_clear_hours_frame(descriptions, months=SPRING)
     per_year = (
@@ -141,12 +143,19 @@ def spring_clear_day_ranking_frame(descriptions: DataFrame, registry: DataFrame)
     )
     enriched = attach_country(per_year, registry)
     keys = ["country", "year", "city", "spring_clear_days"]
-    distinct = enriched.select(*keys).distinct()
-    w = Window.partitionBy("country", "year").orderBy(F.col("spring_clear_days").desc())
-    ranked = distinct.withColumn("rank", F.rank().over(w)).alias("r")
-    rows = enriched.select(*keys).alias("e")
-    cond = [F.col(f"e.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
-    return rows.join(ranked, cond, "inner").select(*[F.col(f"e.{k}") for k in keys], F.col("r.rank"))
+    histogram = (
+        enriched.select(*keys)
+        .distinct()
+        .groupBy("country", "year", "spring_clear_days")
+        .agg(F.count(F.lit(1)).alias("cities"))
+    )
+    above = Window.partitionBy("country", "year").orderBy(F.col("spring_clear_days").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = histogram.withColumn("rank", (F.coalesce(F.sum("cities").over(above), F.lit(0)) + 1).cast("int"))
+    ranks = ranks.select(*[F.col(k).alias(f"_r_{k}") for k in ("country", "year", "spring_clear_days")], "rank")
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in ("country", "year", "spring_clear_days")]
+    return enriched.join(ranks, cond, "inner").select(*keys, "rank")
 
 
 def spring_clear_day_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
