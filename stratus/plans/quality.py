@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.time import MICROS_PER_HOUR, hour_slot, seconds_between, utc_wall_clock
+from stratus.functions.time import MICROS_PER_HOUR, hour_slot, seconds_between
 from stratus.operators.quality import accepted, classify, curate, latest_per_key, quarantined
 from stratus.operators.runs import hour_number
 from stratus.operators.temporal import valid_times, with_utc_parts

@@ -133,3 +133,19 @@ def _single_run(spark, source):
     out = tempfile.mkdtemp(prefix="stratus-test-whole-")
     jobs.start_daily_clear_hours(spark, source, out).awaitTermination()
     return out
+
+
+def test_written_exports_read_back_to_the_latest_cells(spark, scratch):
+    from stratus.plans.wide import long_from_wide, write_wide_exports
+    from stratus.sources.feeds import read_feed
+
+    odd = os.path.join(data_root(), "odd")
+    paths = write_wide_exports(spark, odd, os.path.join(scratch, "exports"))
+    for feed, path in paths.items():
+        long = long_from_wide(spark, path, feed).where(F.col(feed).isNotNull())
+        raw = read_feed(spark, odd, feed).where(F.col("datetime").isNotNull())
+        latest = raw.groupBy("datetime", "city").agg(
+            F.max_by(F.col(feed), F.struct("ingested_at", feed)).alias(feed)
+        ).where(F.col(feed).isNotNull())
+        assert long.exceptAll(latest.select("datetime", "city", feed)).count() == 0
+        assert latest.select("datetime", "city", feed).exceptAll(long).count() == 0
