@@ -60,8 +60,15 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def _read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet with a declared schema, binding columns by name whatever
-    their capitalisation in the files, and exposing lower-case names."""
+    """Read Parquet with a declared schema and lower-case column names.
+
+    Under Spark's default case-insensitive resolution the declared names
+    bind to the files' columns whatever their capitalisation, so the dataset
+    is listed once. In a case-sensitive session the files' own names are
+    looked up first (one footer read) and bound explicitly.
+    """
+    if spark.conf.get("spark.sql.caseSensitive", "false").lower() != "true":
+        return spark.read.schema(schema).parquet(path)
     actual = {name.lower(): name for name in spark.read.parquet(path).columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in actual]
     if missing:

@@ -213,3 +213,20 @@ def test_weighted_alignment_stats_equal_the_materialised_join(spark):
             a, b = got[g][col], want[g][col]
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12), (g, col, a, b)
     assert got["B"].std_temperature == 0.0
+
+
+def test_registry_binds_capitalised_columns_in_both_session_modes(spark):
+    import os
+
+    from stratus.sources.feeds import read_registry
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    lenient = read_registry(spark, odd).collect()
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        strict = read_registry(spark, odd).collect()
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
+    assert lenient == strict
+    assert all(r.city is not None for r in strict)
