@@ -13,7 +13,8 @@ from stratus.functions.rules import CLEAR_LABEL
 from stratus.functions.time import seconds_between, utc_date
 from stratus.operators.quality import accepted, classify, curate, latest_per_key, quarantined
 from stratus.operators.temporal import valid_times
-from stratus.plans.country_stats import country_monthly_stats_frame
+from stratus.plans.country_stats import COUNTRY_MONTHLY_STATS_SQL, country_monthly_stats_frame
+from stratus.plans.quality import CURATE_OBSERVATIONS_SQL
 from stratus.sources.feeds import DESCRIPTION_FEED, FEEDS, NUMERIC_FEEDS, feed_schema, read_registry, read_zones
 from stratus.streaming.common import read_batches, read_feed_stream, run_stream, scratch_folder, write_batch
 
@@ -217,3 +218,9 @@ SELECT city, time, temperature, ingested_at FROM (
   FROM (SELECT {_PARSED} AS time, city, temperature, ingested_at FROM temperature)
   WHERE time IS NOT NULL AND temperature IS NOT NULL) WHERE rn = 1
 """
+
+# DuckDB statement of the curated table the ingestion ends with (the batch curation).
+STREAM_INGEST_OBSERVATIONS_SQL = CURATE_OBSERVATIONS_SQL
+
+# DuckDB statement of the statistics over every streamed row (the batch statistics, unordered).
+STREAM_COUNTRY_MONTHLY_STATS_SQL = COUNTRY_MONTHLY_STATS_SQL.rsplit("ORDER BY", 1)[0]

@@ -12,7 +12,17 @@ import pytest
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
-MODULES = ["clear_sky", "climate", "country_stats", "excursion", "quality", "robust", "series", "stations"]
+MODULES = [
+    "stratus.plans.clear_sky",
+    "stratus.plans.climate",
+    "stratus.plans.country_stats",
+    "stratus.plans.excursion",
+    "stratus.plans.quality",
+    "stratus.plans.robust",
+    "stratus.plans.series",
+    "stratus.plans.stations",
+    "stratus.streaming.jobs",
+]
 
 # Statements that state an exact count where the analysis may approximate.
 APPROXIMATE = {"approx_distinct_reporting_hours"}
@@ -20,13 +30,13 @@ APPROXIMATE = {"approx_distinct_reporting_hours"}
 
 def _cases():
     for mod_name in MODULES:
-        mod = importlib.import_module(f"stratus.plans.{mod_name}")
+        mod = importlib.import_module(mod_name)
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
                 if name in APPROXIMATE or not hasattr(mod, name):
                     continue
-                yield pytest.param(mod, name, getattr(mod, attr), id=f"{mod_name}.{name}")
+                yield pytest.param(mod, name, getattr(mod, attr), id=f"{mod_name.rsplit('.', 1)[-1]}.{name}")
 
 
 @pytest.mark.parametrize("mod,name,sql", list(_cases()))
