@@ -25,12 +25,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     The folder comes from ``spark.checkpoint.dir``, which on a cluster names
     shared storage; without it the frame is returned as is.
     """
-    spark = df.sparkSession
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = df.sparkSession.sparkContext
+    folder = context.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         return df
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,22 +68,32 @@ def reading_batch(temperature: DataFrame) -> DataFrame:
     return valid_times(temperature).select("time", "city", "temperature", "ingested_at")
 
 
+def _table_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers present under a versioned table folder."""
+    try:
+        files = spark.read.parquet(table_dir).inputFiles()
+    except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))})
+
+
 def upsert_readings_table(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
     """Merge ``batch`` into the de-duplicated reading table kept under ``table_dir``.
 
     Each merge writes the merged table as a new version folder
-    (``v000000``, ``v000001``, ...) and returns it read back from there, so
-    the previous version stays readable until the new one is complete and a
-    lost executor only re-runs part of the write. Merging the same batch
+    (``version=0``, ``version=1``, ...) and returns it read back from there,
+    so the previous version stays readable until the new one is complete and
+    a lost executor only re-runs part of the write. Merging the same batch
     twice yields a version equal to the one before.
     """
-    versions = sorted(v for v in os.listdir(table_dir) if v.startswith("v")) if os.path.isdir(table_dir) else []
+    versions = _table_versions(spark, table_dir)
     cols = ["time", "city", "temperature", "ingested_at"]
     if versions:
-        merged = merge_latest(spark.read.parquet(os.path.join(table_dir, versions[-1])), batch)
+        current = spark.read.parquet(f"{table_dir.rstrip('/')}/version={versions[-1]}")
+        merged = merge_latest(current, batch)
     else:
         merged = latest_per_key(batch, ["time", "city"], "temperature").select(*cols)
-    nxt = os.path.join(table_dir, f"v{len(versions):06d}")
+    nxt = f"{table_dir.rstrip('/')}/version={versions[-1] + 1 if versions else 0}"
     merged.write.mode("errorifexists").parquet(nxt)
     return spark.read.parquet(nxt)
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,10 +42,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All batch outputs under ``root`` (empty when there are none yet)."""
-    if not os.path.isdir(root) or not any(n.startswith("batch=") for n in os.listdir(root)):
+    """All batch outputs under ``root`` (empty when nothing has been written yet)."""
+    try:
+        written = spark.read.schema(schema).parquet(root)
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).select(*[f.name for f in schema.fields])
+    return written.select(*[f.name for f in schema.fields])
 
 
 def run_stream(
@@ -61,12 +66,13 @@ def run_stream(
 
 
 def scratch_folder(spark: SparkSession, prefix: str) -> str:
-    """A new folder for a run's outputs, under ``spark.checkpoint.dir`` when it is set."""
-    import tempfile
+    """A new folder name for a run's outputs.
 
+    It lies under ``spark.checkpoint.dir`` when that is set (shared storage
+    on a cluster); only sessions without it, such as local runs, get a
+    folder in the local temporary directory.
+    """
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if base and not base.startswith(("hdfs:", "s3", "gs:", "abfs")):
-        base = base[len("file:"):] if base.startswith("file:") else base
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=prefix, dir=base)
-    return tempfile.mkdtemp(prefix=prefix)
+    if not base:
+        return tempfile.mkdtemp(prefix=prefix)
+    return f"{base.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
