@@ -63,6 +63,11 @@ def hour_slot(ts: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def hour_start(hours: Column) -> Column:
+    """The instant that starts an hour counted since the epoch."""
+    return F.timestamp_micros(hours * F.lit(MICROS_PER_HOUR))
+
+
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Signed, fractional seconds from ``earlier`` to ``later``."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1_000_000.0)

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.time import MICROS_PER_HOUR, hour_slot, seconds_between
+from stratus.functions.time import hour_slot, hour_start, seconds_between
 from stratus.operators.quality import accepted, classify, curate, latest_per_key, quarantined
 from stratus.operators.runs import hour_number
 from stratus.operators.temporal import valid_times, with_utc_parts
@@ -194,17 +194,12 @@ def missing_hour_gaps(spark: SparkSession, data_dir: str, min_hours: int = MIN_G
     return gaps.select(
         "feed",
         "city",
-        _hour_start(F.col("prev") + 1).alias("gap_start"),
-        _hour_start(F.col("h") - 1).alias("gap_end"),
+        hour_start(F.col("prev") + 1).alias("gap_start"),
+        hour_start(F.col("h") - 1).alias("gap_end"),
         (F.col("h") - F.col("prev") - 1).cast("int").alias("hours"),
     )
 
 
-def _hour_start(hours):
-    """The instant that starts the given hour since the epoch."""
-    return F.timestamp_micros(hours * F.lit(MICROS_PER_HOUR))
-
-
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and city: how late rows arrive after their reading time."""
     rows = _tagged_feeds(spark, data_dir).withColumn("delay", seconds_between("ingested_at", "time"))

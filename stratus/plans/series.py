@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.rules import RAIN_LABELS, plausible
-from stratus.functions.time import MICROS_PER_HOUR, hour_slot, utc_date
+from stratus.functions.time import MICROS_PER_HOUR, hour_slot, hour_start, utc_date
 from stratus.operators.quality import latest_per_key
 from stratus.operators.runs import day_number, hour_number, with_island
 from stratus.operators.stations import attach_country
@@ -27,10 +27,6 @@ PRESSURE_DROP_HPA = 6.0
 PRESSURE_WINDOW_HOURS = 3
 
 
-def _hour_start(hours) -> "F.Column":
-    return F.timestamp_micros(hours * F.lit(MICROS_PER_HOUR))
-
-
 def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_times(read_feed(spark, data_dir, DESCRIPTION_FEED)).where(F.col(DESCRIPTION_FEED).isNotNull())
 
@@ -94,7 +90,7 @@ def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("h").alias("first"), F.max("h").alias("last"), F.count(F.lit(1)).cast("int").alias("hours")
     )
     return runs.select(
-        "city", _hour_start(F.col("first")).alias("start_hour"), _hour_start(F.col("last")).alias("end_hour"), "hours"
+        "city", hour_start(F.col("first")).alias("start_hour"), hour_start(F.col("last")).alias("end_hour"), "hours"
     )
 
 
@@ -159,7 +155,7 @@ def gap_fill_interpolation(spark: SparkSession, data_dir: str, max_gap: int = GA
         F.lit(True).alias("filled"),
     )
     observed = hourly.withColumn("filled", F.lit(False))
-    return observed.unionByName(filled).select("city", _hour_start(F.col("h")).alias("hour"), "temperature", "filled")
+    return observed.unionByName(filled).select("city", hour_start(F.col("h")).alias("hour"), "temperature", "filled")
 
 
 def rolling_24h_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
