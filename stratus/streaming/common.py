@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratus.sources.feeds import feed_schema, table_path
@@ -41,13 +42,27 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All batch outputs under ``root`` (empty when nothing has been written yet)."""
+def read_batches(spark: SparkSession, root: str, schema, with_batch: bool = False) -> DataFrame:
+    """All batch outputs under ``root`` (empty when nothing has been written yet).
+
+    With ``with_batch`` the batch id each row came from is kept as ``batch``.
+    """
+    names = [f.name for f in schema.fields] + (["batch"] if with_batch else [])
     try:
         written = spark.read.schema(schema).parquet(root)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return written.select(*[f.name for f in schema.fields])
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn("batch", F.lit(None).cast("int")) if with_batch else empty
+    return written.select(*names)
+
+
+def latest_state(spark: SparkSession, root: str, schema, keys) -> DataFrame:
+    """The current rows of a stateful aggregation written in update mode:
+    per key, the row from the latest batch that emitted it."""
+    rows = read_batches(spark, root, schema, with_batch=True)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = F.max_by(F.struct(*values), F.col("batch"))
+    return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
 def run_stream(
@@ -55,12 +70,24 @@ def run_stream(
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
     available_now: bool = True,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start ``stream`` with a foreachBatch sink and a checkpoint folder.
 
     With ``available_now`` the query processes what is there and stops.
     """
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = (
+        stream.writeStream.foreachBatch(on_batch)
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def run_file_sink(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append a stream to a Parquet folder with the exactly-once file sink."""
+    writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

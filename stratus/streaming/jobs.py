@@ -16,7 +16,15 @@ from stratus.operators.temporal import valid_times
 from stratus.plans.country_stats import COUNTRY_MONTHLY_STATS_SQL, country_monthly_stats_frame
 from stratus.plans.quality import CURATE_OBSERVATIONS_SQL
 from stratus.sources.feeds import DESCRIPTION_FEED, FEEDS, NUMERIC_FEEDS, feed_schema, read_registry, read_zones
-from stratus.streaming.common import read_batches, read_feed_stream, run_stream, scratch_folder, write_batch
+from stratus.streaming.common import (
+    latest_state,
+    read_batches,
+    read_feed_stream,
+    run_file_sink,
+    run_stream,
+    scratch_folder,
+    write_batch,
+)
 
 LATENESS_SECONDS = 48 * 3600
 
@@ -91,35 +99,43 @@ _CLEAR_COUNTS = T.StructType(
 def start_daily_clear_hours(spark: SparkSession, data_dir: str, out_dir: str, available_now: bool = True, max_files=None):
     """Count clear readings per city and UTC day as the description feed streams in.
 
-    A row is late when received more than 48 hours after its reading time;
-    late clear rows are counted apart and written to ``late_rows``.
+    A row is late when received more than 48 hours after its reading time.
+    Two queries share the feed: a streaming aggregation per (city, date),
+    kept in the state store and emitted in update mode, counts on-time and
+    late clear rows; the file sink appends the late clear rows themselves
+    to ``late_rows`` exactly once. The state holds one row per city and day
+    and is never evicted, so rows arriving any time later are still counted
+    on the right side.
     """
+    stream = read_feed_stream(spark, data_dir, DESCRIPTION_FEED, max_files)
+    clear = valid_times(stream).where(F.col(DESCRIPTION_FEED) == CLEAR_LABEL)
+    clear = clear.withColumn("late", seconds_between("ingested_at", "time") > LATENESS_SECONDS)
+    counts = clear.groupBy("city", utc_date("time").alias("date")).agg(
+        F.count_if(~F.col("late")).alias("clear_hours"), F.count_if(F.col("late")).alias("late_rows")
+    )
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        rows = valid_times(df).where(F.col(DESCRIPTION_FEED) == CLEAR_LABEL)
-        rows = rows.withColumn("late", seconds_between("ingested_at", "time") > LATENESS_SECONDS)
-        write_batch(rows.where("late").drop("late"), os.path.join(out_dir, "late_rows"), batch_id)
-        counts = rows.groupBy("city", utc_date("time").alias("date")).agg(
-            F.count_if(~F.col("late")).alias("clear_hours"), F.count_if(F.col("late")).alias("late_rows")
-        )
-        write_batch(counts, os.path.join(out_dir, "counts"), batch_id)
+        write_batch(df, os.path.join(out_dir, "counts"), batch_id)
 
-    stream = read_feed_stream(spark, data_dir, DESCRIPTION_FEED, max_files)
-    return run_stream(stream, os.path.join(out_dir, "_checkpoints", "clear"), on_batch, available_now)
+    checkpoints = os.path.join(out_dir, "_checkpoints")
+    late = run_file_sink(
+        clear.where("late").drop("late"), os.path.join(out_dir, "late_rows"), os.path.join(checkpoints, "late"),
+        available_now,
+    )
+    tally = run_stream(counts, os.path.join(checkpoints, "clear"), on_batch, available_now, output_mode="update")
+    return [tally, late]
 
 
 def daily_clear_hours_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = read_batches(spark, os.path.join(out_dir, "counts"), _CLEAR_COUNTS)
-    totals = counts.groupBy("city", "date").agg(
-        F.sum("clear_hours").alias("clear_hours"), F.sum("late_rows").alias("late_rows")
-    )
-    return totals.where(F.col("clear_hours") > 0)
+    counts = latest_state(spark, os.path.join(out_dir, "counts"), _CLEAR_COUNTS, ["city", "date"])
+    return counts.where(F.col("clear_hours") > 0)
 
 
 def stream_daily_clear_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the description feed and return the daily clear-hour table."""
     out_dir = scratch_folder(spark, "clear-")
-    start_daily_clear_hours(spark, data_dir, out_dir).awaitTermination()
+    for q in start_daily_clear_hours(spark, data_dir, out_dir):
+        q.awaitTermination()
     return daily_clear_hours_table(spark, out_dir)
 
 
@@ -145,24 +161,31 @@ def _latest_by_city(rows: DataFrame) -> DataFrame:
 
 def start_latest_reading_per_city(spark: SparkSession, data_dir: str, out_dir: str, available_now: bool = True, max_files=None):
     """Keep each city's most recent reading (greatest time, then latest receipt,
-    then greater value) as temperature rows stream in."""
+    then greater value) as temperature rows stream in.
+
+    A streaming aggregation per city holds the current winner in the state
+    store (one row per city); each batch emits the cities it changed, which
+    are upserted into ``latest`` by city.
+    """
+    stream = read_feed_stream(spark, data_dir, "temperature", max_files)
+    winners = _latest_by_city(valid_times(stream).where(F.col("temperature").isNotNull()))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        rows = valid_times(df).where(F.col("temperature").isNotNull())
-        write_batch(_latest_by_city(rows), os.path.join(out_dir, "latest"), batch_id)
+        write_batch(df, os.path.join(out_dir, "latest"), batch_id)
 
-    stream = read_feed_stream(spark, data_dir, "temperature", max_files)
-    return run_stream(stream, os.path.join(out_dir, "_checkpoints", "latest"), on_batch, available_now)
+    checkpoint = os.path.join(out_dir, "_checkpoints", "latest")
+    return [run_stream(winners, checkpoint, on_batch, available_now, output_mode="update")]
 
 
 def latest_reading_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest_by_city(read_batches(spark, os.path.join(out_dir, "latest"), _LATEST_CITY))
+    return latest_state(spark, os.path.join(out_dir, "latest"), _LATEST_CITY, ["city"])
 
 
 def stream_latest_reading_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the temperature feed and return each city's latest reading."""
     out_dir = scratch_folder(spark, "latest-")
-    start_latest_reading_per_city(spark, data_dir, out_dir).awaitTermination()
+    for q in start_latest_reading_per_city(spark, data_dir, out_dir):
+        q.awaitTermination()
     return latest_reading_table(spark, out_dir)
 
 

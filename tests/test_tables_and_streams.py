@@ -118,20 +118,31 @@ def test_stream_restart_gives_the_batch_result(spark, scratch):
     os.makedirs(target)
     _drop_file(spark, first, target, "part-a", scratch)
     out = os.path.join(scratch, "out")
-    jobs.start_daily_clear_hours(spark, data, out).awaitTermination()
+    _run(jobs.start_daily_clear_hours(spark, data, out))
     # rows arriving after a restart are picked up from the checkpoint onwards
     _drop_file(spark, second, target, "part-b", scratch)
-    jobs.start_daily_clear_hours(spark, data, out).awaitTermination()
-    jobs.start_daily_clear_hours(spark, data, out).awaitTermination()
+    _run(jobs.start_daily_clear_hours(spark, data, out))
+    _run(jobs.start_daily_clear_hours(spark, data, out))
     got = jobs.daily_clear_hours_table(spark, out).toPandas().sort_values(["city", "date"]).reset_index(drop=True)
     whole = jobs.daily_clear_hours_table(spark, _single_run(spark, source)).toPandas()
     whole = whole.sort_values(["city", "date"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(got, whole, check_dtype=False)
+    from stratus.functions.time import seconds_between
+    from stratus.operators.temporal import valid_times
+
+    raw = valid_times(spark.read.parquet(os.path.join(source, "weather_description.parquet")))
+    late_raw = raw.where((F.col("weather_description") == "sky is clear") & (seconds_between("ingested_at", "time") > 172800))
+    assert spark.read.parquet(os.path.join(out, "late_rows")).count() == late_raw.count()
+
+
+def _run(queries):
+    for q in queries:
+        q.awaitTermination()
 
 
 def _single_run(spark, source):
     out = tempfile.mkdtemp(prefix="stratus-test-whole-")
-    jobs.start_daily_clear_hours(spark, source, out).awaitTermination()
+    _run(jobs.start_daily_clear_hours(spark, source, out))
     return out
 
 
