@@ -110,4 +110,7 @@ def iterative_trim(rows: DataFrame, group: Sequence[str], value: str, k: float =
         "std",
         F.col("rounds").cast("int").alias("rounds"),
     )
-    return cut_lineage(result)
+    result = cut_lineage(result)
+    # without a checkpoint folder the result is recomputed from the source when used
+    data.unpersist()
+    return result

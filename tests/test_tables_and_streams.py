@@ -24,6 +24,7 @@ def scratch():
 
 
 def test_wide_round_trip_keeps_names_and_empty_text(spark, scratch):
+    # made-up stations and readings, including an empty and a missing time text
     t0 = dt.datetime(2020, 1, 1)
     feed = spark.createDataFrame(
         [
@@ -48,6 +49,7 @@ def test_wide_round_trip_keeps_names_and_empty_text(spark, scratch):
 def test_wide_reader_rejects_a_reordered_header(spark, scratch):
     folder = os.path.join(scratch, "w")
     os.makedirs(folder)
+    # made-up export files: the second one swaps its city columns and holds a junk cell
     with open(os.path.join(folder, "part-0.csv"), "w") as f:
         f.write("datetime,A,B\n2017-01-01 00:00:00,1.0,2.0\n")
     with open(os.path.join(folder, "part-1.csv"), "w") as f:
@@ -83,6 +85,7 @@ def test_trailing_window_matches_brute_force(spark):
 
 
 def test_iterative_trim_matches_brute_force(spark):
+    # made-up readings with planted outliers
     rng = np.random.default_rng(3)
     values = list(rng.normal(280, 2, 60)) + [330.0, 200.0, 290.0]
     rows = [("g", float(v)) for v in values] + [("small", 1.0), ("small", 50.0), ("flat", 5.0), ("flat", 5.0), ("flat", 5.0)]
