@@ -2,7 +2,7 @@
 
 A reading is clear when its description equals the clear label exactly
 (case and white space matter). Counting is by rows: repeated rows and
-several readings in one hour each count. The first original job, clear
+several readings in one hour each count. The first core job, clear
 springs, asks per year which cities had at least ``min_days`` clear days in
 each of March, April and May, a clear day having at least ``min_hours``
 clear readings.

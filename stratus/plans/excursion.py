@@ -1,6 +1,6 @@
 """Seasonal temperature excursion: midday hot-season minus cold-season mean.
 
-The third original job. Readings are localised to each city's zone (cities
+The third core job. Readings are localised to each city's zone (cities
 without a zone drop out), restricted to local hours ``12..15`` inclusive and
 labelled by local month (January-April cold, June-September hot, other
 months dropped). Per city and local year, ``cold`` and ``hot`` are the means

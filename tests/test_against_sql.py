@@ -47,7 +47,7 @@ def test_matches_sql_on_odd_rows(spark, mod, name, sql):
 
 
 @pytest.mark.parametrize("name", ["clear_spring_cities", "country_monthly_stats", "excursion_leaders_yoy"])
-def test_original_jobs_on_smallest_sample(spark, name):
+def test_core_jobs_on_smallest_sample(spark, name):
     from stratus.plans import clear_sky, country_stats, excursion
 
     mod = {"clear_spring_cities": clear_sky, "country_monthly_stats": country_stats, "excursion_leaders_yoy": excursion}[name]
