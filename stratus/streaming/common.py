@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -103,3 +104,21 @@ def scratch_folder(spark: SparkSession, prefix: str) -> str:
     if not base:
         return tempfile.mkdtemp(prefix=prefix)
     return f"{base.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+
+
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids written under ``root`` (from the folder names, one listing)."""
+    try:
+        files = spark.read.parquet(root).inputFiles()
+    except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for f in files if (m := re.search(r"/batch=(\d+)/", f))})
+
+
+def snapshot_ids(spark: SparkSession, root: str) -> list[int]:
+    """Highest batch ids covered by the snapshots under ``root``."""
+    try:
+        files = spark.read.parquet(root).inputFiles()
+    except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))})

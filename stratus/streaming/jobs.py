@@ -17,12 +17,14 @@ from stratus.plans.country_stats import COUNTRY_MONTHLY_STATS_SQL, country_month
 from stratus.plans.quality import CURATE_OBSERVATIONS_SQL
 from stratus.sources.feeds import DESCRIPTION_FEED, FEEDS, NUMERIC_FEEDS, feed_schema, read_registry, read_zones
 from stratus.streaming.common import (
+    batch_ids,
     latest_state,
     read_batches,
     read_feed_stream,
     run_file_sink,
     run_stream,
     scratch_folder,
+    snapshot_ids,
     write_batch,
 )
 
@@ -68,11 +70,43 @@ def start_ingest(spark: SparkSession, data_dir: str, out_dir: str, available_now
     return queries
 
 
+def _accepted_rows(spark: SparkSession, out_dir: str, feed: str) -> DataFrame:
+    """A feed's accepted winners: its latest snapshot plus the batches written after it."""
+    schema = _winner_schema(feed)
+    snapshots_root = os.path.join(out_dir, "snapshots", feed)
+    batches = read_batches(spark, os.path.join(out_dir, "accepted", feed), schema, with_batch=True)
+    covered = snapshot_ids(spark, snapshots_root)
+    if not covered:
+        return batches.drop("batch")
+    snapshot = spark.read.schema(schema).parquet(os.path.join(snapshots_root, f"upto={covered[-1]}"))
+    newer = batches.where(F.col("batch") > covered[-1]).drop("batch")
+    return snapshot.unionByName(newer)
+
+
+def compact_ingest(spark: SparkSession, out_dir: str) -> dict[str, int]:
+    """Fold each feed's batch outputs into a new snapshot of its winners.
+
+    The snapshot is written beside the batches, named after the highest
+    batch it covers; nothing is deleted, and readers switch to it once it
+    is complete. Returns the covered batch id per feed.
+    """
+    covered = {}
+    for feed in FEEDS:
+        ids = batch_ids(spark, os.path.join(out_dir, "accepted", feed))
+        if not ids:
+            continue
+        current = _accepted_rows(spark, out_dir, feed)
+        winners = latest_per_key(current, ["time", "city"], feed).select("time", "city", feed, "ingested_at")
+        target = os.path.join(out_dir, "snapshots", feed, f"upto={ids[-1]}")
+        if ids[-1] not in snapshot_ids(spark, os.path.join(out_dir, "snapshots", feed)):
+            winners.write.mode("overwrite").parquet(target)
+        covered[feed] = ids[-1]
+    return covered
+
+
 def curated_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The curated observation table from everything ingested so far."""
-    feeds = {
-        f: read_batches(spark, os.path.join(out_dir, "accepted", f), _winner_schema(f)) for f in FEEDS
-    }
+    feeds = {f: _accepted_rows(spark, out_dir, f) for f in FEEDS}
     return curate(feeds).select("time", "city", *FEEDS, "ingested_at")
 
 

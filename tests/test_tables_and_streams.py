@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -105,9 +106,10 @@ def test_iterative_trim_matches_brute_force(spark):
 
 
 def _drop_file(spark, frame, folder, name, scratch):
-    """Add one Parquet file holding ``frame`` to a dataset folder."""
-    staging = os.path.join(scratch, "staging-" + name)
-    spark.createDataFrame(frame).coalesce(1).write.parquet(staging)
+    """Add one Parquet file holding ``frame`` (pandas or Spark) to a dataset folder."""
+    staging = os.path.join(scratch, f"staging-{name}-{uuid.uuid4().hex}")
+    df = frame if hasattr(frame, "sparkSession") else spark.createDataFrame(frame)
+    df.coalesce(1).write.parquet(staging)
     part = next(f for f in os.listdir(staging) if f.endswith(".parquet"))
     shutil.copy(os.path.join(staging, part), os.path.join(folder, name + ".parquet"))
 
@@ -163,3 +165,30 @@ def test_written_exports_read_back_to_the_latest_cells(spark, scratch):
         ).where(F.col(feed).isNotNull())
         assert long.exceptAll(latest.select("datetime", "city", feed)).count() == 0
         assert latest.select("datetime", "city", feed).exceptAll(long).count() == 0
+
+
+def test_ingest_with_compaction_equals_the_batch_curation(spark, scratch):
+    from stratus.plans.quality import curate_observations
+
+    source = os.path.join(data_root(), "odd")
+    data = os.path.join(scratch, "feeds")
+    halves = {}
+    split = F.abs(F.xxhash64("datetime", "city", "ingested_at")) % 2 == 0
+    for feed in ("temperature", "pressure", "humidity", "weather_description"):
+        frame = spark.read.parquet(os.path.join(source, f"{feed}.parquet"))
+        os.makedirs(os.path.join(data, f"{feed}.parquet"))
+        halves[feed] = (frame.where(split), frame.where(~split))
+        _drop_file(spark, halves[feed][0], os.path.join(data, f"{feed}.parquet"), "part-a", scratch)
+    out = os.path.join(scratch, "ingest")
+    _run(jobs.start_ingest(spark, data, out))
+    covered = jobs.compact_ingest(spark, out)
+    assert set(covered) == {"temperature", "pressure", "humidity", "weather_description"}
+    for feed, (_, second) in halves.items():
+        _drop_file(spark, second, os.path.join(data, f"{feed}.parquet"), "part-b", scratch)
+    _run(jobs.start_ingest(spark, data, out))
+    got = jobs.curated_table(spark, out)
+    want = curate_observations(spark, source)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    jobs.compact_ingest(spark, out)
+    again = jobs.curated_table(spark, out)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
