@@ -70,11 +70,14 @@ def start_ingest(spark: SparkSession, data_dir: str, out_dir: str, available_now
     return queries
 
 
-def _accepted_rows(spark: SparkSession, out_dir: str, feed: str) -> DataFrame:
-    """A feed's accepted winners: its latest snapshot plus the batches written after it."""
+def _accepted_rows(spark: SparkSession, out_dir: str, feed: str, upto: int | None = None) -> DataFrame:
+    """A feed's accepted winners: its latest snapshot plus the batches written
+    after it (up to batch ``upto`` when given)."""
     schema = _winner_schema(feed)
     snapshots_root = os.path.join(out_dir, "snapshots", feed)
     batches = read_batches(spark, os.path.join(out_dir, "accepted", feed), schema, with_batch=True)
+    if upto is not None:
+        batches = batches.where(F.col("batch") <= upto)
     covered = snapshot_ids(spark, snapshots_root)
     if not covered:
         return batches.drop("batch")
@@ -83,24 +86,30 @@ def _accepted_rows(spark: SparkSession, out_dir: str, feed: str) -> DataFrame:
     return snapshot.unionByName(newer)
 
 
-def compact_ingest(spark: SparkSession, out_dir: str) -> dict[str, int]:
+def compact_ingest(spark: SparkSession, out_dir: str, stream_stopped: bool = False) -> dict[str, int]:
     """Fold each feed's batch outputs into a new snapshot of its winners.
 
     The snapshot is written beside the batches, named after the highest
     batch it covers; nothing is deleted, and readers switch to it once it
-    is complete. Returns the covered batch id per feed.
+    is complete. Micro-batches run in order, so every batch but the newest
+    is committed; the newest one may still be in flight or about to be
+    replayed, and is left to the next compaction unless the caller knows
+    the stream has stopped. Returns the covered batch id per feed.
     """
     covered = {}
     for feed in FEEDS:
         ids = batch_ids(spark, os.path.join(out_dir, "accepted", feed))
-        if not ids:
+        if not stream_stopped:
+            ids = ids[:-1]
+        snapshots_root = os.path.join(out_dir, "snapshots", feed)
+        done = snapshot_ids(spark, snapshots_root)
+        if not ids or (done and done[-1] >= ids[-1]):
             continue
-        current = _accepted_rows(spark, out_dir, feed)
+        upto = ids[-1]
+        current = _accepted_rows(spark, out_dir, feed, upto)
         winners = latest_per_key(current, ["time", "city"], feed).select("time", "city", feed, "ingested_at")
-        target = os.path.join(out_dir, "snapshots", feed, f"upto={ids[-1]}")
-        if ids[-1] not in snapshot_ids(spark, os.path.join(out_dir, "snapshots", feed)):
-            winners.write.mode("overwrite").parquet(target)
-        covered[feed] = ids[-1]
+        winners.write.mode("overwrite").parquet(os.path.join(snapshots_root, f"upto={upto}"))
+        covered[feed] = upto
     return covered
 
 

@@ -181,7 +181,7 @@ def test_ingest_with_compaction_equals_the_batch_curation(spark, scratch):
         _drop_file(spark, halves[feed][0], os.path.join(data, f"{feed}.parquet"), "part-a", scratch)
     out = os.path.join(scratch, "ingest")
     _run(jobs.start_ingest(spark, data, out))
-    covered = jobs.compact_ingest(spark, out)
+    covered = jobs.compact_ingest(spark, out, stream_stopped=True)
     assert set(covered) == {"temperature", "pressure", "humidity", "weather_description"}
     for feed, (_, second) in halves.items():
         _drop_file(spark, second, os.path.join(data, f"{feed}.parquet"), "part-b", scratch)
@@ -190,5 +190,6 @@ def test_ingest_with_compaction_equals_the_batch_curation(spark, scratch):
     want = curate_observations(spark, source)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     jobs.compact_ingest(spark, out)
+    jobs.compact_ingest(spark, out, stream_stopped=True)
     again = jobs.curated_table(spark, out)
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
