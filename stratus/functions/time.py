@@ -15,9 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The exported reading-time layout, as a regular expression and as a parse pattern.
+# The exported reading-time layout.
 TIME_TEXT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_PARSE_PATTERN = "yyyy-MM-dd HH:mm:ssXXX"
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -28,10 +27,14 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_utc(text: Column | str) -> Column:
-    """UTC instant named by exported time text, else NULL (never raises)."""
+    """UTC instant named by exported time text, else NULL (never raises).
+
+    The regular expression fixes the layout; the cast to ``TIMESTAMP_NTZ``
+    (Spark's own date parser, several times faster than a pattern-based
+    parse) rejects dates and times that do not exist.
+    """
     text = _col(text)
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit(_PARSE_PATTERN))
-    return F.when(text.rlike(TIME_TEXT_REGEX), parsed)
+    return F.when(text.rlike(TIME_TEXT_REGEX), utc_instant(text.try_cast("timestamp_ntz")))
 
 
 def utc_wall_clock(ts: Column | str) -> Column:

@@ -14,30 +14,42 @@ from stratus.operators.quality import accepted, classify, curate, latest_per_key
 from stratus.operators.runs import hour_number
 from stratus.operators.temporal import valid_times, with_utc_parts
 from stratus.plans.sql_snippets import PARSED_TIME
-from stratus.sources.feeds import FEEDS, NUMERIC_FEEDS, read_feed
+from stratus.sources.feeds import DESCRIPTION_FEED, FEEDS, NUMERIC_FEEDS, read_feed
 
 LATE_SECONDS = 86_400
 MIN_GAP_HOURS = 3
 
 
 def _tagged_feeds(spark: SparkSession, data_dir: str, feeds=FEEDS) -> DataFrame:
-    """All rows of ``feeds`` with valid times: ``feed, time, city, value, ingested_at``.
+    """All rows of ``feeds`` with valid times:
+    ``feed, datetime, time, city, number, text, ingested_at``.
 
-    Values become text so that the description feed fits the same column;
-    only NULL-ness and equality of values are used downstream.
+    The reading sits in ``number`` (numeric feeds) or ``text`` (the
+    description feed), NULL in the other, so no reading is converted; a row
+    has a value when either is non-NULL.
     """
-    parts = [
-        valid_times(read_feed(spark, data_dir, f)).select(
-            F.lit(f).alias("feed"), "datetime", "time", "city", F.col(f).cast("string").alias("value"), "ingested_at"
+    parts = []
+    for f in feeds:
+        value = F.col(f)
+        numeric = f != DESCRIPTION_FEED
+        parts.append(
+            valid_times(read_feed(spark, data_dir, f)).select(
+                F.lit(f).alias("feed"), "datetime", "time", "city",
+                (value if numeric else F.lit(None).cast("double")).alias("number"),
+                (F.lit(None).cast("string") if numeric else value).alias("text"),
+                "ingested_at",
+            )
         )
-        for f in feeds
-    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _has_value():
+    return F.col("number").isNotNull() | F.col("text").isNotNull()
+
+
 # --- de-duplication -------------------------------------------------------
 
 
@@ -168,15 +180,15 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, city and UTC month: rows, NULLs, exact repeats and observed hours."""
     rows = _tagged_feeds(spark, data_dir)
-    distinct_rows = rows.groupBy("feed", "city", "datetime", "time", "value", "ingested_at").agg(
+    distinct_rows = rows.groupBy("feed", "city", "datetime", "time", "number", "text", "ingested_at").agg(
         F.count(F.lit(1)).alias("copies")
     )
     parted = with_utc_parts(distinct_rows).withColumn("slot", hour_slot("time"))
     out = parted.groupBy("feed", "city", "year", "month").agg(
         F.sum("copies").alias("rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("copies")).otherwise(0)).alias("null_values"),
+        F.sum(F.when(_has_value(), 0).otherwise(F.col("copies"))).alias("null_values"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("slot"))).alias("observed_hours"),
+        F.count_distinct(F.when(_has_value(), F.col("slot"))).alias("observed_hours"),
     )
     first = F.make_date("year", "month", F.lit(1))
     expected = (F.dayofmonth(F.last_day(first)) * 24).cast("int")
@@ -187,7 +199,7 @@ def reading_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_hour_gaps(spark: SparkSession, data_dir: str, min_hours: int = MIN_GAP_HOURS) -> DataFrame:
     """Outages of at least ``min_hours`` consecutive UTC hours inside each feed's reporting period."""
-    rows = _tagged_feeds(spark, data_dir).where(F.col("value").isNotNull())
+    rows = _tagged_feeds(spark, data_dir).where(_has_value())
     slots = rows.select("feed", "city", hour_number(hour_slot("time")).alias("h")).distinct()
     w = Window.partitionBy("feed", "city").orderBy("h")
     gaps = slots.withColumn("prev", F.lag("h").over(w)).where(F.col("h") - F.col("prev") - 1 >= min_hours)
