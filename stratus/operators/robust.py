@@ -25,11 +25,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     The folder comes from ``spark.checkpoint.dir``, which on a cluster names
     shared storage; without it the frame is returned as is.
     """
-    context = df.sparkSession.sparkContext
-    folder = context.getConf().get("spark.checkpoint.dir", None)
+    folder = df.sparkSession.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return materialise(df, folder)
+
+
+def materialise(df: DataFrame, folder: str | None) -> DataFrame:
+    """``df`` checkpointed into ``folder``, or unchanged when there is no folder."""
     if not folder:
         return df
-    context.setCheckpointDir(folder)
+    df.sparkSession.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 

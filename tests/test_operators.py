@@ -231,3 +231,12 @@ def test_registry_binds_capitalised_columns_in_both_session_modes(spark):
         spark.conf.set("spark.sql.caseSensitive", "false")
     assert lenient == strict
     assert all(r.city is not None for r in strict)
+
+
+def test_materialise_without_a_folder_keeps_the_plan(spark, tmp_path):
+    from stratus.operators.robust import materialise
+
+    df = spark.range(5).withColumn("x", F.col("id") * 2)
+    assert materialise(df, None) is df
+    cut = materialise(df, str(tmp_path))
+    assert sorted(r.x for r in cut.collect()) == [0, 2, 4, 6, 8]
