@@ -1,5 +1,6 @@
-"""The streaming jobs: curated ingestion, daily clear hours, latest reading per
-city, and live country statistics."""
+"""The streaming jobs: curated ingestion (with snapshot compaction), daily
+clear hours, the latest reading per city, and country statistics over the
+streamed feeds (computed from the landed rows when read)."""
 
 from __future__ import annotations
 
