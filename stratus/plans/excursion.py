@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stratus.functions.rules import SEASONS, season_of
 from stratus.operators.ranking import previous_rank, top_n_per_group
 from stratus.operators.robust import cut_lineage
-from stratus.operators.stations import attach_country
+from stratus.operators.stations import attach_country, bounded_broadcast
 from stratus.operators.temporal import localize, valid_times
 from stratus.plans.sql_snippets import PARSED_TIME, local_time
 from stratus.sources.feeds import read_feed, read_registry, read_zones
@@ -112,6 +112,37 @@ def excursion_leaders(spark: SparkSession, data_dir: str, year: int = 2017) -> D
     return excursion_leaders_frame(*_inputs(spark, data_dir), year=year)
 
 
+def hemisphere_excursion_leaders_frame(
+    temperature: DataFrame, registry: DataFrame, zones: DataFrame, year: int = 2017, top_n: int = TOP_N
+) -> DataFrame:
+    """Excursion leaders with seasons that follow each station's hemisphere.
+
+    For a registry row with a negative latitude January-April is the warm
+    season and June-September the cold one; otherwise (including unknown
+    latitude) the usual seasons apply. ``thermal_excursion = warm - cold``;
+    cities are numbered per country by it, descending, NULLs last, ties by
+    city then latitude, and the first ``top_n`` are kept as ``rank``.
+    """
+    excursion = seasonal_excursion_frame(midday_seasons_frame(temperature, zones, [year]))
+    located = excursion.join(bounded_broadcast(registry.select("city", "country", "latitude")), "city", "left")
+    south = F.col("latitude") < 0
+    flipped = located.select(
+        "city",
+        "country",
+        "latitude",
+        F.when(south, F.col("hot")).otherwise(F.col("cold")).alias("cold"),
+        F.when(south, F.col("cold")).otherwise(F.col("hot")).alias("warm"),
+    ).withColumn("thermal_excursion", F.col("warm") - F.col("cold"))
+    order = [F.col("thermal_excursion").desc_nulls_last(), F.col("city").asc(), F.col("latitude").asc_nulls_first()]
+    ranked = top_n_per_group(flipped, ["country"], order, top_n)
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def hemisphere_excursion_leaders(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
+    """Per country, the three cities with the largest hemisphere-aware midday excursion in ``year``."""
+    return hemisphere_excursion_leaders_frame(*_inputs(spark, data_dir), year=year)
+
+
 def excursion_leaders_yoy_frame(
     temperature: DataFrame,
     registry: DataFrame,
@@ -218,3 +249,17 @@ WITH r AS (SELECT * FROM ({_RANKED_SQL}) WHERE rank <= 3)
 SELECT c.year, c.country, c.rank, c.city, c.cold, c.hot, c.thermal_excursion, p.rank AS prev_rank
 FROM r c LEFT JOIN r p ON c.city = p.city AND c.country = p.country AND p.year = c.year - 1
 """
+
+# DuckDB statement of the hemisphere-aware 2017 excursion leaders.
+HEMISPHERE_EXCURSION_LEADERS_SQL = f"""
+WITH e AS (SELECT * FROM ({_EXCURSION_SQL}) WHERE year = 2017),
+l AS (SELECT e.city, r.Country AS country, r.Latitude AS latitude,
+             CASE WHEN r.Latitude < 0 THEN e.hot ELSE e.cold END AS cold,
+             CASE WHEN r.Latitude < 0 THEN e.cold ELSE e.hot END AS warm
+      FROM e LEFT JOIN city_attributes r ON e.city = r.City),
+k AS (SELECT *, warm - cold AS thermal_excursion,
+             CAST(row_number() OVER (PARTITION BY country
+                                     ORDER BY warm - cold DESC NULLS LAST, city, latitude NULLS FIRST) AS INTEGER) AS rank
+      FROM l)
+SELECT city, country, latitude, cold, warm, thermal_excursion, rank FROM k WHERE rank <= 3
+"""
