@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stratus.llm.common import id_fold, mixed, shuffle_partitions, spaced_words, table, word_hashes
+from stratus.llm.common import id_fold, mixed, packed, shuffle_partitions, spaced_words, table, unpacked, word_hashes
 
 #: Hashes of the marks before the first and after the last word; no word is white space.
 START, END = word_hashes([b" ", b"\n"])
@@ -83,29 +83,28 @@ def count_block(order: int, shards: int):
         rows = []
         for s in range(shards):
             part = [slice(b[s], b[s + 1]) for b in bounds]
-            # A shard tells its longer n-grams apart by 32 further bits of their hashes.
-            low = [(d[p] // np.uint64(shards)).astype(np.uint32) for (d, _), p in zip(grams.levels[1:], part[1:])]
+            # A shard tells its longer n-grams apart by the upper 32 bits of their hashes. They are sorted, so steps are small.
+            high = np.concatenate([np.zeros(1, np.uint32), *((d[p] >> np.uint64(32)).astype(np.uint32) for (d, _), p in zip(grams.levels[1:], part[1:]))])
             rows.append({
-                "shard": s, "block": block["block"][0].as_py(), "words": grams.levels[0][0][part[0]].tobytes(), "word_counts": counts[0][part[0]].tobytes(),
-                "grams": b"".join(x.tobytes() for x in low), "gram_counts": b"".join(c[p].tobytes() for c, p in zip(counts[1:], part[1:])),
+                "shard": s, "block": block["block"][0].as_py(), "words": grams.levels[0][0][part[0]].tobytes(), "word_counts": packed(counts[0][part[0]]),
+                "grams": packed(np.diff(high)), "gram_counts": packed(np.concatenate([counts[0][:0], *(c[p] for c, p in zip(counts[1:], part[1:]))])),
             })
         return pa.Table.from_pylist(rows, schema=schema)
 
     return run
 
 
-def summed(keys: list[bytes], counts: list[bytes], kind) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+def summed(keys: list[np.ndarray], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Distinct keys of all blocks, their total counts, and for each block the totals of its keys in its order."""
-    held = [np.frombuffer(k, kind) for k in keys]
-    distinct, at = np.unique(np.concatenate(held), return_inverse=True)
-    totals = np.bincount(at, np.frombuffer(b"".join(counts), np.uint32), len(distinct)).astype(np.uint32)
-    return distinct, totals, [x.tobytes() for x in np.split(totals[at], np.cumsum([len(k) for k in held])[:-1])]
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(at, np.concatenate([unpacked(c, np.uint32) for c in counts]), len(distinct)).astype(np.uint32)
+    return distinct, totals, [packed(x) for x in np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])]
 
 
 def total_counts(shard: pa.Table) -> pa.Table:
     """Counts of one shard's n-grams over all blocks, for each block that asked, with the shard's share of the corpus figures."""
-    words, totals, word_counts = summed(shard["words"].to_pylist(), shard["word_counts"].to_pylist(), np.uint64)
-    _, _, gram_counts = summed(shard["grams"].to_pylist(), shard["gram_counts"].to_pylist(), np.uint32)
+    words, totals, word_counts = summed([np.frombuffer(k, np.uint64) for k in shard["words"].to_pylist()], shard["word_counts"].to_pylist())
+    _, _, gram_counts = summed([np.cumsum(unpacked(k, np.uint32), dtype=np.uint32) for k in shard["grams"].to_pylist()], shard["gram_counts"].to_pylist())
     predicted = totals[words != START]
     figures = [predicted.sum(), (predicted > 0).sum(), (predicted == 1).sum(), (predicted == 2).sum()]
     size = shard.num_rows
@@ -153,10 +152,10 @@ def score_block(order: int, shards: int, strength: float, schema: pa.Schema):
         grams = Grams(block["text"].to_pylist(), order, shards)
         totals = totals.sort_by("shard")
         tokens, distinct, once, twice = (sum(totals[c].to_pylist()) for c in ("tokens", "distinct", "once", "twice"))
-        counts = [np.frombuffer(b"".join(totals["word_counts"].to_pylist()), np.uint32)]
+        counts = [np.concatenate([unpacked(c, np.uint32) for c in totals["word_counts"].to_pylist()])]
         bounds, parts = [grams.bounds(k) for k in range(1, order)], [[] for _ in range(1, order)]
-        for s, packed in enumerate(totals["gram_counts"].to_pylist()):
-            held, at = np.frombuffer(packed, np.uint32), 0
+        for s, raw in enumerate(totals["gram_counts"].to_pylist()):
+            held, at = unpacked(raw, np.uint32), 0
             for part, b in zip(parts, bounds):
                 part.append(held[at : at + b[s + 1] - b[s]])
                 at += b[s + 1] - b[s]

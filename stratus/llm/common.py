@@ -86,3 +86,12 @@ def slices(texts: list, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
         size += len(text or b"") + 64
     if first < len(texts):
         yield first, len(texts)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, the lowest byte of all first: the zeros of small ones then lie together and compress well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(raw: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()

@@ -14,7 +14,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Each round hangs the neighbours of every node on the smallest of them, until all hang on their component's
     smallest node. That takes about the logarithm of the longest path in rounds. Rounds are checkpointed.
     """
-    edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct()
+    edges = checkpointed(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct())
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))

@@ -28,6 +28,8 @@ from stratus.llm.components import connected_components
 
 #: n-grams that a task gathers before it deals them out.
 GATHERED = 2_000_000
+#: Bit masks that put the nodes of an n-gram in different orders; the first of each order is tried with all the others.
+PIVOTS = (0, -1, 0x5555555555555555, 0x3333333333333333)
 
 
 def ngram_set(words: np.ndarray, n: int) -> np.ndarray:
@@ -85,7 +87,7 @@ def deal_out(n: int, shards: int, schema: pa.Schema):
     return run
 
 
-def unpacked(table: pa.Table, *columns: tuple[str, type]) -> list[np.ndarray]:
+def joined_columns(table: pa.Table, *columns: tuple[str, type]) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in columns]
 
 
@@ -94,7 +96,7 @@ def count_sets(shards: int, schema: pa.Schema):
 
     def run(shard: pa.Table) -> pa.Table:
         number = shard["shard"][0].as_py()
-        nodes, counts, grams = unpacked(shard, ("nodes", np.int64), ("counts", np.uint32), ("grams", np.uint32))
+        nodes, counts, grams = joined_columns(shard, ("nodes", np.int64), ("counts", np.uint32), ("grams", np.uint32))
         nodes = np.repeat(nodes, counts)
         order = np.lexsort((nodes, grams))
         nodes, grams = nodes[order], grams[order]
@@ -132,7 +134,7 @@ def order_sets(percent: int, schema: pa.Schema):
     """For one shard of nodes: every document, and once per node its shared n-grams, rarest first, with its prefix."""
 
     def run(shard: pa.Table) -> pa.Table:
-        nodes, counts, grams, spread = unpacked(shard, ("nodes", np.int64), ("counts", np.uint32), ("grams", np.int64), ("spread", np.uint32))
+        nodes, counts, grams, spread = joined_columns(shard, ("nodes", np.int64), ("counts", np.uint32), ("grams", np.int64), ("spread", np.uint32))
         nodes = np.repeat(nodes, counts)
         order = np.lexsort((grams, spread, nodes))
         nodes, grams = nodes[order], grams[order]
@@ -175,7 +177,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column:
     unless their texts link. Repeated rows are each returned, in the same component.
 
     Links are sought in two steps, so that a group of thousands of near copies isn't compared pair by pair: first
-    each set against one set per n-gram of its prefix, then only sets that are still in different components.
+    each set against up to four per n-gram of its prefix, then only sets that are still in different components.
     Every pair of different components that passes the filters is verified, so no link between them is lost.
     """
     shards = 2 * shuffle_partitions(docs.sparkSession)
@@ -194,8 +196,10 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column:
     sets = members.where("prefix IS NOT NULL").select("node", "size", "alone", "grams", "prefix")
     postings = sets.select("node", "size", "alone", F.explode("prefix").alias("p")).select("node", "size", "alone", "p.*")
 
-    first = postings.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z").select("gram", "a")
-    tried = checkpointed(postings.select("gram", F.col("node").alias("b")).join(first, "gram").where("a != b").select("a", "b").distinct())
+    # Four orders of the nodes, each by other bits, so that sets unlike one of the chosen are tried with others.
+    chosen = [F.min(F.col("node").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in PIVOTS]
+    first = postings.groupBy("gram").agg(F.array_distinct(F.array(*chosen)).alias("a"), F.count("*").alias("n")).where("n > 1").select("gram", F.explode("a").alias("a"))
+    tried = checkpointed(postings.select("gram", F.col("node").alias("b")).join(first, "gram").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = checkpointed(similar_pairs(tried, sets, percent))
     found = connected_components(links)
 
