@@ -9,9 +9,10 @@ cut only where its rest would leave its class's sequences less than 97 % full.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
+from functools import cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -42,23 +43,38 @@ def cut(tokens: int, capacity: int) -> list[int]:
 class WordTokenizer:
     """Token ids of texts, by a tokenizer whose tokens never span white space.
 
-    Every distinct word is encoded once and remembered; a text's ids are those of its words, joined.
+    A text's ids are those of its words, joined. Words met lately are remembered: when the newer half of the memory
+    is full, it becomes the older half, and what was in that is forgotten unless it was met again.
     """
 
     def __init__(self, path: str, most_words: int = 500_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known, self.most_words = Tokenizer.from_file(path), {}, most_words
+        self.tokenizer, self.newer, self.older, self.half = Tokenizer.from_file(path), {}, {}, most_words // 2
 
-    def __call__(self, texts: list[bytes | None], end_id: int) -> list[np.ndarray]:
-        words = [t.split() if t else [] for t in texts]
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        new = list({w for doc in words for w in doc if w not in self.known})
-        for word, code in zip(new, self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-            self.known[word] = code.ids
-        known = self.known
-        return [np.array([i for w in doc for i in known[w]] + [end_id], "<u4") for doc in words]
+    def __call__(self, texts: list[bytes | None], end_id: int) -> list[bytes]:
+        """Each text's ids and the end id, as little-endian unsigned 32-bit integers."""
+        words, newer = [t.split() if t else [] for t in texts], self.newer
+        new = []
+        for word in {w for doc in words for w in doc if w not in newer}:
+            if word in self.older:
+                newer[word] = self.older[word]
+            else:
+                new.append(word)
+        for k in range(0, len(new), 5000):
+            part = new[k : k + 5000]
+            for word, code in zip(part, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)):
+                newer[word] = struct.pack(f"<{len(code.ids)}I", *code.ids)
+        if len(newer) > self.half:
+            self.older, self.newer = newer, {}
+        end = struct.pack("<I", end_id)
+        return [b"".join([*map(newer.__getitem__, doc), end]) for doc in words]
+
+
+@cache
+def tokenizer_at(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a worker process runs."""
+    return WordTokenizer(path)
 
 
 PIECE = [
@@ -121,16 +137,16 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
         return pa.RecordBatch.from_arrays([pa.array([p[n] for p in pieces], arrow.field(n).type) for n in names], schema=arrow)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, worker = WordTokenizer(tokenizer_path), TaskContext.get().partitionId()
+        encode, worker = tokenizer_at(tokenizer_path), TaskContext.get().partitionId()
         sequences = Sequences(capacity, (2 * worker) << 32)
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for lo, hi in slices(texts):
                 done: list[dict] = []
                 for doc, tokens in zip(ids[lo:hi], encode(texts[lo:hi], end_id)):
-                    start = 0
-                    for size in cut(len(tokens), capacity):
-                        piece = {"id": doc, "start": start, "tokens": tokens[start : start + size].tobytes(), "doc_tokens": len(tokens), "group": worker}
+                    start, count = 0, len(tokens) // 4
+                    for size in cut(count, capacity):
+                        piece = {"id": doc, "start": start, "tokens": tokens[4 * start : 4 * (start + size)], "doc_tokens": count, "group": worker}
                         done += sequences.add(piece)
                         start += size
                 if done:
