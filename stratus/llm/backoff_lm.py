@@ -120,7 +120,7 @@ class Automaton:
 
     def __init__(self, grams: Grams, counts: list[np.ndarray], tokens: int, distinct: int, once: int, twice: int, strength: float):
         discount = once / (once + 2 * twice) if once and once + 2 * twice > once else 0.5
-        at = [counts[k][np.maximum(index, 0)] * (index >= 0) for k, (_, index) in enumerate(grams.levels)]
+        at = [np.append(counts[k], np.uint32(0))[index] for k, (_, index) in enumerate(grams.levels)]  # index -1: no such n-gram
         unseen = discount * distinct / tokens if tokens else 1.0
         weight = np.where(at[0] > 0, (at[0] - discount) / max(tokens, 1), unseen)
         self.arcs, self.failures = [np.log10(weight)], [np.zeros(len(weight))]

@@ -25,7 +25,7 @@ from stratus.llm.common import slices, table
 #: Least share of a sequence that the pieces of one class fill.
 FILL = 0.97
 #: Workers whose unfinished sequences are completed together.
-WORKERS_TOGETHER = 1000
+WORKERS_TOGETHER = 16
 
 
 def cut(tokens: int, capacity: int) -> list[int]:
@@ -48,6 +48,7 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str, most_words: int = 500_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer, self.newer, self.older, self.half = Tokenizer.from_file(path), {}, {}, most_words // 2
@@ -127,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     alone. Repeated documents are packed one by one.
 
     Each task fills sequences from its own documents. What is left unfinished, less than one sequence per class
-    and task, is completed by a second set of tasks, each for up to a thousand of the first.
+    and task, is completed by a second set of tasks, each for up to sixteen of the first.
     """
     schema = T.StructType([T.StructField("id", docs.schema[id_column].dataType), *PIECE, T.StructField("group", T.LongType())])
     arrow = to_arrow_schema(schema)
