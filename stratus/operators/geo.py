@@ -4,7 +4,7 @@ Each location is compared only with the locations in its own and the eight
 surrounding latitude/longitude cells, found by an equi-join on the cell.
 Its best candidate is final when it is strictly closer than any point
 outside that 3x3 block can be; otherwise the location moves on to a grid
-with four times coarser cells. The coarsest grid (120-degree cells) makes
+with four to five times coarser cells. The coarsest grid (120-degree cells) makes
 every block cover the whole sphere, so it settles whatever remains: the
 isolated locations and those near a pole where cells narrow. The answer is
 the same as comparing all pairs, without ever doing so.
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
-CELL_DEGREES = (0.5, 2.0, 8.0, 32.0, 120.0)
+# Sizes that divide 360: the last cell before the date line is then as wide as all others.
+CELL_DEGREES = (0.5, 2.0, 8.0, 40.0, 120.0)
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = EARTH_RADIUS_KM) -> Column:
@@ -68,6 +69,8 @@ def nearest_other(
     """
     if 3 * cells[-1] < 360:
         raise ValueError("the coarsest grid must cover the sphere (cells of at least 120 degrees)")
+    if any(360 % size for size in cells):
+        raise ValueError("cell sizes must divide 360 degrees")
     mine = points.select(F.col(key).alias("p_key"), F.col(lat).alias("p_lat"), F.col(lon).alias("p_lon")).distinct()
     theirs = mine.select(F.col("p_key").alias("q_key"), F.col("p_lat").alias("q_lat"), F.col("p_lon").alias("q_lon"))
     shifts = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr in (-1, 0, 1) for dc in (-1, 0, 1)])

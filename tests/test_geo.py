@@ -37,3 +37,9 @@ def test_grid_search_equals_all_pairs(spark):
         g = got[k]
         assert g[1:] == w[1:], (k, g, w)
         assert abs(g[0] - w[0]) < 1e-6
+
+
+def test_nearest_across_the_date_line(spark):
+    # made-up stations on the equator, the nearest one beyond the date line
+    df = spark.createDataFrame([("p", 0.0, 179.0), ("a", 0.0, 149.0), ("b", 0.0, -155.0)], "city string, latitude double, longitude double")
+    assert {r.city: r.neighbor for r in nearest_other(df).collect()} == {"p": "b", "a": "p", "b": "p"}

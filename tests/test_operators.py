@@ -18,12 +18,12 @@ from stratus.plans.excursion import excursion_leaders_yoy_frame
 def test_parse_utc_rejects_malformed_text(spark):
     # deliberately malformed time texts, made up for the test
     texts = ["2016-02-29 10:00:00", "2016-02-30 10:00:00", "31/03/2017 14:00", "", "n/a", "--", None,
-             "1970-01-01 00:00:00", "2017-03-05 24:00:00", " 2017-03-05 01:02:03", "2017-3-5 01:02:03"]
+             "1970-01-01 00:00:00", "2017-03-05 24:00:00", " 2017-03-05 01:02:03", "2017-3-5 01:02:03", "2017-03-05 01:02:03\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.u for r in df.select(F.unix_micros(parse_utc("t")).alias("u")).collect()]
     assert got[0] == 1456740000000000
     assert got[7] == 0
-    assert [g is None for g in got] == [False, True, True, True, True, True, True, False, True, True, True]
+    assert [g is None for g in got] == [False, True, True, True, True, True, True, False, True, True, True, True]
 
 
 # UTC instant, zone, expected local wall clock.
