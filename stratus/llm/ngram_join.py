@@ -205,13 +205,15 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column:
 
     labelled = postings.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = labelled.groupBy("gram").agg(F.min("component").alias("a"), F.max("component").alias("z")).where("a < z").select("gram")
-    open_ = labelled.join(apart, "gram")
+    # A pair meets in every n-gram that both prefixes hold, but counts only in the first: no earlier one is common.
+    open_ = labelled.join(apart, "gram").join(sets.select("node", "grams"), "node").withColumn("before", F.slice("grams", 1, F.col("place").cast("int"))).drop("grams")
     overlap_needed = F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent))
     pairs = open_.alias("x").join(open_.alias("y"), "gram").where(
         (F.col("x.component") < F.col("y.component"))
         & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
         & (F.least("x.place", "y.place") + 1 + F.least(F.col("x.size") - F.col("x.alone") - F.col("x.place"), F.col("y.size") - F.col("y.alone") - F.col("y.place")) - 1 >= overlap_needed)
         & (F.least("x.place", "y.place") + 1 + suffix_bound("x", "y") >= overlap_needed)
+        & ~F.arrays_overlap("x.before", "y.before")
     ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     more = similar_pairs(pairs.join(tried, ["a", "b"], "left_anti"), sets, percent)
     found = connected_components(found.select("node", "component").union(more), "node", "component")
