@@ -91,11 +91,11 @@ def deduplicate_lines(docs: DataFrame, min_words: int = 50, id_column: str = "do
     emptied = F.size("deleted") == F.size("worded")
     return found.select(
         "doc", F.when(F.col("deleted").isNull(), F.col("text")).when(emptied, "").otherwise(rest).alias("text"),
-        F.coalesce(F.size("deleted"), F.lit(0)).alias("deleted_lines"),
+        F.when(F.col("deleted").isNull(), 0).otherwise(F.size("deleted")).alias("deleted_lines"),
     )
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without later copies of repeated passages."""
     found = deduplicate_lines(table(spark, data_dir, "documents"))
-    return found.select("doc.doc_id", "text", F.greatest("deleted_lines", F.lit(0)).alias("deleted_lines"))
+    return found.select("doc.doc_id", "text", "deleted_lines")
