@@ -1,21 +1,16 @@
 """Robust and iterative statistics per group, without a task per group.
 
-Medians are exact ``percentile`` aggregates (combined map-side from
-per-value counts), joined back to the rows through a size-checked
-broadcast of the per-group table. Iterative trimming keeps a small state
-per group (bounds, round count) and re-aggregates the rows once per round.
+Readings are first reduced to counts per distinct value. Medians are exact
+percentiles of these counts, and iterative trimming runs on them alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.operators.stations import bounded_broadcast
-
 MAD_SCALE = 1.4826
 
 
@@ -37,20 +32,47 @@ def materialise(df: DataFrame, folder: str | None) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def value_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """``group, v, n``: how often each value occurs in each group.
+
+    Readings are rounded when they are taken, so a busy station adds counts here, not rows.
+    """
+    return rows.groupBy(*group, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def robust_z_scores(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add ``median``, ``mad`` and ``robust_z = (value - median) / (1.4826 * mad)``.
 
     ``mad`` is the median absolute deviation from the group median;
-    ``robust_z`` is NULL when ``mad`` is 0.
+    ``robust_z`` is NULL when ``mad`` is 0. Rows with a NULL group column are dropped.
     """
     group = list(group)
-    medians = rows.groupBy(*group).agg(F.median(value).alias("median"))
-    with_median = rows.join(bounded_broadcast(medians), group, "inner")
-    deviation = F.abs(F.col(value) - F.col("median"))
-    mads = with_median.groupBy(*group).agg(F.median(deviation).alias("mad"))
-    scored = with_median.join(bounded_broadcast(mads), group, "inner")
+    counts = value_counts(rows, group, value)
+    medians = counts.groupBy(*group).agg(F.percentile("v", F.lit(0.5), F.col("n")).alias("median"))
+    deviation = F.abs(F.col("v") - F.col("median"))
+    spreads = counts.join(medians, group).groupBy(*group, "median").agg(F.percentile(deviation, F.lit(0.5), F.col("n")).alias("mad"))
     z = F.when(F.col("mad") != 0, (F.col(value) - F.col("median")) / (F.lit(MAD_SCALE) * F.col("mad")))
-    return scored.withColumn("robust_z", z)
+    return rows.join(spreads, group).withColumn("robust_z", z)
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _summary(values: Column) -> Column:
+    """``values`` (pairs of value and count) with their number, mean and sample standard deviation."""
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda done, x: done + term(x) * x["n"])
+
+    def spread(s: Column) -> Column:
+        squares = total(lambda x: (x["v"] - s["mean"]) * (x["v"] - s["mean"]))
+        std = F.when(s["kept"] > 1, F.sqrt(squares / (s["kept"] - 1)))
+        return F.struct(values.alias("values"), s["kept"].alias("kept"), s["mean"].alias("mean"), std.alias("std"))
+
+    count = total(lambda x: F.lit(1.0))
+    return _with(F.struct(count.alias("kept"), (total(lambda x: x["v"]) / count).alias("mean")), spread)
 
 
 def iterative_trim(rows: DataFrame, group: Sequence[str], value: str, k: float = 3.0) -> DataFrame:
@@ -58,63 +80,35 @@ def iterative_trim(rows: DataFrame, group: Sequence[str], value: str, k: float =
     of the remaining mean until a round drops nothing, fewer than 3 values
     remain, or the standard deviation is 0 or NULL.
 
-    Returns ``group, kept, removed, mean, std, rounds``. Every round is one
-    aggregation of the rows inside each active group's current bounds; the
-    per-group state is checkpointed between rounds.
+    Returns ``group, kept, removed, mean, std, rounds``. The rows are read once and reduced to
+    counts per value; all rounds of a group then run on its counts, within one expression.
     """
-    spark: SparkSession = rows.sparkSession
     group = list(group)
-    data = rows.select(*group, F.col(value).alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def summarise(bounds: DataFrame | None) -> DataFrame:
-        src = data
-        if bounds is not None:
-            src = data.join(bounded_broadcast(bounds), group, "inner").where(F.col("v").between(F.col("lo"), F.col("hi")))
-        return src.groupBy(*group).agg(
-            F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std")
-        )
-
-    first = summarise(None)
-    total = first.select(*group, F.col("n").alias("total"))
-    state = first.select(
-        *group, "n", "mean", "std", F.lit(0).alias("rounds"),
-        ((F.col("n") < 3) | F.col("std").isNull() | (F.col("std") == 0)).alias("done"),
+    pairs = value_counts(rows, group, value).groupBy(*group).agg(
+        F.sum("n").alias("total"), F.array_sort(F.collect_list(F.struct(F.col("v").cast("double").alias("v"), "n"))).alias("values")
     )
-    state = cut_lineage(state)
-    while True:
-        active = state.where(~F.col("done"))
-        if active.limit(1).count() == 0:
-            break
-        bounds = active.select(
-            *group, (F.col("mean") - k * F.col("std")).alias("lo"), (F.col("mean") + k * F.col("std")).alias("hi")
-        )
-        nxt = summarise(bounds).select(*group, *[F.col(c).alias(f"new_{c}") for c in ("n", "mean", "std")])
-        joined = state.join(nxt, group, "left")
-        moved = ~F.col("done") & (F.col("new_n") < F.col("n"))
-        stop_now = ~F.col("done") & ~moved
-        new_done = (
-            F.col("done")
-            | stop_now
-            | (moved & ((F.col("new_n") < 3) | F.col("new_std").isNull() | (F.col("new_std") == 0)))
-        )
-        state = joined.select(
-            *group,
-            F.when(moved, F.col("new_n")).otherwise(F.col("n")).alias("n"),
-            F.when(moved, F.col("new_mean")).otherwise(F.col("mean")).alias("mean"),
-            F.when(moved, F.col("new_std")).otherwise(F.col("std")).alias("std"),
-            (F.col("rounds") + moved.cast("int")).alias("rounds"),
-            new_done.alias("done"),
-        )
-        state = cut_lineage(state)
-    result = state.join(total, group, "inner").select(
+
+    def state(summary: Column, rounds: Column, done: Column) -> Column:
+        return F.struct(summary.alias("now"), rounds.cast("int").alias("rounds"), F.coalesce(done, F.lit(True)).alias("done"))
+
+    def finished(summary: Column) -> Column:
+        return (summary["kept"] < 3) | summary["std"].isNull() | (summary["std"] == 0)
+
+    def trim(before: Column) -> Column:
+        now = before["now"]
+        left = F.filter(now["values"], lambda x: F.abs(x["v"] - now["mean"]) <= k * now["std"])
+        return _with(left, lambda kept: F.when(F.size(kept) == F.size(now["values"]), state(now, before["rounds"], F.lit(True))).otherwise(
+            _with(_summary(kept), lambda after: state(after, before["rounds"] + 1, finished(after)))
+        ))
+
+    first = _with(_summary(F.col("values")), lambda s: state(s, F.lit(0), finished(s)))
+    # every round but the last drops a value, so there are no more rounds than values
+    last = F.aggregate(F.sequence(F.lit(1), F.size("values")), first, lambda before, _: F.when(before["done"], before).otherwise(trim(before)))
+    return pairs.select(*group, "total", last.alias("last")).select(
         *group,
-        F.col("n").alias("kept"),
-        (F.col("total") - F.col("n")).alias("removed"),
-        "mean",
-        "std",
-        F.col("rounds").cast("int").alias("rounds"),
+        F.col("last.now.kept").cast("long").alias("kept"),
+        (F.col("total") - F.col("last.now.kept").cast("long")).alias("removed"),
+        F.col("last.now.mean").alias("mean"),
+        F.col("last.now.std").alias("std"),
+        F.col("last.rounds").alias("rounds"),
     )
-    result = cut_lineage(result)
-    # without a checkpoint folder the result is recomputed from the source when used
-    data.unpersist()
-    return result

@@ -1,11 +1,9 @@
 """Station dimension and the joins that attach it to readings.
 
-The registry and the zone lookup grow with the number of stations, never
-with the number of readings, so they are joined by broadcast: the readings
-are not shuffled and a station that holds a large share of the rows costs
-no more than any other. The broadcast is size-checked: a dimension larger
-than ``max_rows`` is joined by an ordinary shuffle join instead, where
-adaptive execution splits skewed partitions.
+The registry and the zone lookup grow with the number of stations, never with
+the number of readings. The joins carry no hints: Spark broadcasts a dimension
+whose size in bytes is below its threshold, so that readings aren't shuffled, and
+otherwise plans a shuffle join, where adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -13,19 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension rows up to which a broadcast is safe (a few hundred bytes each).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    Counting runs a small job over the dimension only; beyond the bound the
-    frame is returned unmarked and Spark plans a shuffle join.
-    """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
-
-
 def station_dimension(registry: DataFrame, zones: DataFrame) -> DataFrame:
     """Every registry row with its zone: ``city, country, latitude, longitude, timezone``.
 
@@ -34,7 +19,7 @@ def station_dimension(registry: DataFrame, zones: DataFrame) -> DataFrame:
     The lookup holds each city once, so the row count equals the registry's.
     """
     zone = zones.select("city", "timezone")
-    return registry.join(bounded_broadcast(zone), "city", "left").select(
+    return registry.join(zone, "city", "left").select(
         "city", "country", "latitude", "longitude", "timezone"
     )
 
@@ -50,7 +35,7 @@ def attach_zone(readings: DataFrame, zones: DataFrame, how: str = "left") -> Dat
         zone = zone.where(F.col("timezone").isNotNull())
     elif how != "left":
         raise ValueError("how must be 'left' or 'inner'")
-    return readings.join(bounded_broadcast(zone), "city", how)
+    return readings.join(zone, "city", how)
 
 
 def attach_country(readings: DataFrame, registry: DataFrame) -> DataFrame:
@@ -60,7 +45,7 @@ def attach_country(readings: DataFrame, registry: DataFrame) -> DataFrame:
     registry row keeps a NULL country (all unknown cities form one NULL group
     downstream).
     """
-    return readings.join(bounded_broadcast(registry.select("city", "country")), "city", "left")
+    return readings.join(registry.select("city", "country"), "city", "left")
 
 
 def attach_registry(readings: DataFrame, registry: DataFrame) -> DataFrame:
@@ -69,4 +54,4 @@ def attach_registry(readings: DataFrame, registry: DataFrame) -> DataFrame:
     Pairs each reading with every registry row of the same city; readings of
     unknown cities are dropped.
     """
-    return readings.join(bounded_broadcast(registry), "city", "inner")
+    return readings.join(registry, "city", "inner")

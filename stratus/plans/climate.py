@@ -44,20 +44,19 @@ def city_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     summarises every feed independently. Rows without a time or a zone form
     (city, NULL, NULL) groups.
     """
-    zones = read_zones(spark, data_dir)
     parts = []
     for feed in NUMERIC_FEEDS:
-        local = localize(with_time(read_feed(spark, data_dir, feed)), zones, how="left")
         parts.append(
-            local.select(
-                "city", "year", "month",
+            with_time(read_feed(spark, data_dir, feed)).select(
+                "time", "city",
                 *[(F.col(f) if f == feed else F.lit(None).cast("double")).alias(f) for f in NUMERIC_FEEDS],
             )
         )
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.groupBy("city", "year", "month").agg(*metric_summary(list(NUMERIC_FEEDS)))
+    local = localize(union, read_zones(spark, data_dir), how="left")
+    return local.groupBy("city", "year", "month").agg(*metric_summary(list(NUMERIC_FEEDS)))
 
 
 def country_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stratus.functions.rules import SEASONS, season_of
 from stratus.operators.ranking import previous_rank, top_n_per_group
 from stratus.operators.robust import cut_lineage
-from stratus.operators.stations import attach_country, bounded_broadcast
+from stratus.operators.stations import attach_country
 from stratus.operators.temporal import localize, valid_times
 from stratus.plans.sql_snippets import PARSED_TIME, local_time
 from stratus.sources.feeds import read_feed, read_registry, read_zones
@@ -124,7 +124,7 @@ def hemisphere_excursion_leaders_frame(
     city then latitude, and the first ``top_n`` are kept as ``rank``.
     """
     excursion = seasonal_excursion_frame(midday_seasons_frame(temperature, zones, [year]))
-    located = excursion.join(bounded_broadcast(registry.select("city", "country", "latitude")), "city", "left")
+    located = excursion.join(registry.select("city", "country", "latitude"), "city", "left")
     south = F.col("latitude") < 0
     flipped = located.select(
         "city",

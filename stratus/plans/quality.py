@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from stratus.operators.runs import hour_number
 from stratus.operators.temporal import valid_times, with_utc_parts
 from stratus.plans.sql_snippets import PARSED_TIME
 from stratus.sources.feeds import DESCRIPTION_FEED, FEEDS, NUMERIC_FEEDS, read_feed
+from stratus.sources.tables import last_version, write_version
 
 LATE_SECONDS = 86_400
 MIN_GAP_HOURS = 3
@@ -80,34 +79,22 @@ def reading_batch(temperature: DataFrame) -> DataFrame:
     return valid_times(temperature).select("time", "city", "temperature", "ingested_at")
 
 
-def _table_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers present under a versioned table folder."""
-    try:
-        files = spark.read.parquet(table_dir).inputFiles()
-    except AnalysisException:
-        return []
-    return sorted({int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))})
-
-
 def upsert_readings_table(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
     """Merge ``batch`` into the de-duplicated reading table kept under ``table_dir``.
 
-    Each merge writes the merged table as a new version folder
-    (``version=0``, ``version=1``, ...) and returns it read back from there,
-    so the previous version stays readable until the new one is complete and
-    a lost executor only re-runs part of the write. Merging the same batch
+    Each merge writes the merged table as a new version (see ``sources.tables``)
+    and returns it read back from there, so the version before stays readable and
+    a merge that was killed can simply be run again. Merging the same batch
     twice yields a version equal to the one before.
     """
-    versions = _table_versions(spark, table_dir)
-    cols = ["time", "city", "temperature", "ingested_at"]
-    if versions:
-        current = spark.read.parquet(f"{table_dir.rstrip('/')}/version={versions[-1]}")
-        merged = merge_latest(current, batch)
+    before = last_version(spark, table_dir)
+    if before:
+        number, path = before
+        merged = merge_latest(spark.read.parquet(path), batch)
     else:
-        merged = latest_per_key(batch, ["time", "city"], "temperature").select(*cols)
-    nxt = f"{table_dir.rstrip('/')}/version={versions[-1] + 1 if versions else 0}"
-    merged.write.mode("errorifexists").parquet(nxt)
-    return spark.read.parquet(nxt)
+        number = -1
+        merged = latest_per_key(batch, ["time", "city"], "temperature").select("time", "city", "temperature", "ingested_at")
+    return spark.read.parquet(write_version(merged, table_dir, number + 1))
 
 
 # --- classification, quarantine and curation ---------------------------------

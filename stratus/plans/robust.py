@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.time import hour_slot
 from stratus.operators.robust import iterative_trim, robust_z_scores
-from stratus.operators.stations import attach_country, bounded_broadcast
+from stratus.operators.stations import attach_country
 from stratus.operators.temporal import valid_times, with_utc_parts
 from stratus.sources.feeds import read_feed, read_registry
 
@@ -16,9 +16,6 @@ TRIM_K = 3.0
 QUANTILES = (0.05, 0.5, 0.95)
 # percentile_approx accuracy: rank error at most n / accuracy
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
-# cities whose estimate is below this get an exact distinct count
-EXACT_BELOW = 200
 
 
 def _monthly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,24 +50,14 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_distinct_reporting_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct UTC hours with a reading per city (exact for small counts).
+    """Distinct UTC hours with a reading per city, and the city's readings.
 
-    A HyperLogLog sketch per city gives the estimate in one pass; cities
-    whose estimate is small are recounted exactly over their own rows only.
+    Rows are combined per city and hour before they are shuffled. The calendar bounds
+    what is left, so an exact count costs no more than a sketch.
     """
     rows = valid_times(read_feed(spark, data_dir, "temperature")).where(F.col("temperature").isNotNull())
-    slots = rows.select("city", hour_slot("time").alias("hour"))
-    approx = slots.groupBy("city").agg(
-        F.approx_count_distinct("hour", DISTINCT_RSD).alias("approx"), F.count(F.lit(1)).alias("rows")
-    )
-    small = approx.where(F.col("approx") < EXACT_BELOW).select("city")
-    exact = (
-        slots.join(bounded_broadcast(small), "city", "left_semi")
-        .groupBy("city", "hour").agg(F.lit(1).alias("one"))
-        .groupBy("city").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    out = approx.join(exact, "city", "left")
-    return out.select("city", F.coalesce("exact", "approx").cast("long").alias("hours"), "rows")
+    hours = rows.groupBy("city", hour_slot("time").alias("hour")).agg(F.count(F.lit(1)).alias("readings"))
+    return hours.groupBy("city").agg(F.count(F.lit(1)).alias("hours"), F.sum("readings").alias("rows"))
 
 
 _M = """(SELECT city, CAST(year(time) AS INTEGER) AS year, CAST(month(time) AS INTEGER) AS month, time, temperature

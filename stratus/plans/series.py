@@ -41,11 +41,8 @@ def condition_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = enriched.groupBy("country", "year", "month", F.col(DESCRIPTION_FEED).alias("description")).agg(
         F.count(F.lit(1)).alias("readings")
     )
-    group = ["country", "year", "month"]
-    totals = enriched.groupBy(*group).agg(F.count(F.lit(1)).alias("_total"))
-    totals = totals.select(*[F.col(g).alias(f"_t_{g}") for g in group], "_total")
-    joined = counted.join(totals, [F.col(g).eqNullSafe(F.col(f"_t_{g}")) for g in group], "inner")
-    return joined.select(*group, "description", "readings", (F.col("readings") / F.col("_total")).alias("share"))
+    total = F.sum("readings").over(Window.partitionBy("country", "year", "month"))
+    return counted.withColumn("share", F.col("readings") / total)
 
 
 def dominant_daily_condition(spark: SparkSession, data_dir: str) -> DataFrame:

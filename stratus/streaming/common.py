@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-import tempfile
-import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratus.sources.feeds import feed_schema, table_path
+from stratus.sources.tables import nothing_written
 
 
 def stream_source_path(data_dir: str, table: str) -> str:
@@ -51,7 +50,9 @@ def read_batches(spark: SparkSession, root: str, schema, with_batch: bool = Fals
     names = [f.name for f in schema.fields] + (["batch"] if with_batch else [])
     try:
         written = spark.read.schema(schema).parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         empty = spark.createDataFrame([], schema)
         return empty.withColumn("batch", F.lit(None).cast("int")) if with_batch else empty
     return written.select(*names)
@@ -93,32 +94,12 @@ def run_file_sink(stream: DataFrame, path: str, checkpoint: str, available_now:
     return writer.start()
 
 
-def scratch_folder(spark: SparkSession, prefix: str) -> str:
-    """A new folder name for a run's outputs.
-
-    It lies under ``spark.checkpoint.dir`` when that is set (shared storage
-    on a cluster); only sessions without it, such as local runs, get a
-    folder in the local temporary directory.
-    """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        return tempfile.mkdtemp(prefix=prefix)
-    return f"{base.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
-
-
 def batch_ids(spark: SparkSession, root: str) -> list[int]:
     """Batch ids written under ``root`` (from the folder names, one listing)."""
     try:
         files = spark.read.parquet(root).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return []
     return sorted({int(m.group(1)) for f in files if (m := re.search(r"/batch=(\d+)/", f))})
-
-
-def snapshot_ids(spark: SparkSession, root: str) -> list[int]:
-    """Highest batch ids covered by the snapshots under ``root``."""
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except AnalysisException:
-        return []
-    return sorted({int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))})

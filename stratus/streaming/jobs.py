@@ -17,6 +17,7 @@ from stratus.operators.temporal import valid_times
 from stratus.plans.country_stats import COUNTRY_MONTHLY_STATS_SQL, country_monthly_stats_frame
 from stratus.plans.quality import CURATE_OBSERVATIONS_SQL
 from stratus.sources.feeds import DESCRIPTION_FEED, FEEDS, NUMERIC_FEEDS, feed_schema, read_registry, read_zones
+from stratus.sources.tables import last_version, scratch_folder, write_version
 from stratus.streaming.common import (
     batch_ids,
     latest_state,
@@ -24,8 +25,6 @@ from stratus.streaming.common import (
     read_feed_stream,
     run_file_sink,
     run_stream,
-    scratch_folder,
-    snapshot_ids,
     write_batch,
 )
 
@@ -79,18 +78,18 @@ def _accepted_rows(spark: SparkSession, out_dir: str, feed: str, upto: int | Non
     batches = read_batches(spark, os.path.join(out_dir, "accepted", feed), schema, with_batch=True)
     if upto is not None:
         batches = batches.where(F.col("batch") <= upto)
-    covered = snapshot_ids(spark, snapshots_root)
-    if not covered:
+    snapshot = last_version(spark, snapshots_root)
+    if not snapshot:
         return batches.drop("batch")
-    snapshot = spark.read.schema(schema).parquet(os.path.join(snapshots_root, f"upto={covered[-1]}"))
-    newer = batches.where(F.col("batch") > covered[-1]).drop("batch")
-    return snapshot.unionByName(newer)
+    covered, path = snapshot
+    newer = batches.where(F.col("batch") > covered).drop("batch")
+    return spark.read.schema(schema).parquet(path).unionByName(newer)
 
 
 def compact_ingest(spark: SparkSession, out_dir: str, stream_stopped: bool = False) -> dict[str, int]:
     """Fold each feed's batch outputs into a new snapshot of its winners.
 
-    The snapshot is written beside the batches, named after the highest
+    The snapshot is written beside the batches, numbered by the highest
     batch it covers; nothing is deleted, and readers switch to it once it
     is complete. Micro-batches run in order, so every batch but the newest
     is committed; the newest one may still be in flight or about to be
@@ -103,13 +102,13 @@ def compact_ingest(spark: SparkSession, out_dir: str, stream_stopped: bool = Fal
         if not stream_stopped:
             ids = ids[:-1]
         snapshots_root = os.path.join(out_dir, "snapshots", feed)
-        done = snapshot_ids(spark, snapshots_root)
-        if not ids or (done and done[-1] >= ids[-1]):
+        done = last_version(spark, snapshots_root)
+        if not ids or (done and done[0] >= ids[-1]):
             continue
         upto = ids[-1]
         current = _accepted_rows(spark, out_dir, feed, upto)
         winners = latest_per_key(current, ["time", "city"], feed).select("time", "city", feed, "ingested_at")
-        winners.write.mode("overwrite").parquet(os.path.join(snapshots_root, f"upto={upto}"))
+        write_version(winners, snapshots_root, upto)
         covered[feed] = upto
     return covered
 

@@ -8,9 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stratus.operators.robust import iterative_trim, robust_z_scores
 from stratus.operators.temporal import valid_times, with_utc_parts
-from stratus.plans import quality, robust, stations
-from stratus.sources.feeds import read_feed, read_registry
+from stratus.plans import quality, robust, stations, wide
+from stratus.sources.feeds import NUMERIC_FEEDS, read_feed, read_registry
+from stratus.sources.tables import last_version, write_version
+from stratus.sources.wide import read_wide_csv
 from tests.conftest import data_root
 
 
@@ -127,3 +130,33 @@ def test_merging_a_batch_twice_changes_nothing(spark, tmp_path):
     rows = sorted((r.city, str(r.time), r.temperature) for r in once.collect())
     assert [t for _, _, t in rows] == [5.0, None, 7.0]
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_an_unfinished_version_is_passed_over(spark, tmp_path):
+    table = str(tmp_path / "numbers")
+    assert last_version(spark, table) is None
+    first = write_version(spark.range(3), table, 0)
+    # made-up remains of a run that was killed before it entered its version in the log
+    spark.range(1).write.parquet(f"{table}/data/killed")
+    assert last_version(spark, table) == (0, first)
+    second = write_version(spark.range(5), table, 1)
+    assert last_version(spark, table) == (1, second)
+    assert (spark.read.parquet(first).count(), spark.read.parquet(second).count()) == (3, 5)
+
+
+def test_exports_of_all_numeric_feeds_are_written_and_returned(spark, odd, tmp_path):
+    exported = wide.export_wide_by_metric(spark, odd, str(tmp_path / "wide"))
+    for feed in NUMERIC_FEEDS:
+        times = read_feed(spark, odd, feed).where("datetime IS NOT NULL").select("datetime").distinct().count()
+        assert exported.where(F.col("metric") == feed).count() == times
+        assert read_wide_csv(spark, str(tmp_path / "wide" / feed)).count() == times
+
+
+def test_building_robust_statistics_needs_no_checkpoint_folder(spark):
+    # made-up readings: removing 1000 makes 40 an outlier in its turn
+    values = [float(v) for v in [10, 11] * 20] + [40.0, 1000.0]
+    rows = spark.createDataFrame([("A", v) for v in values] + [("B", 5.0)], "g string, v double")
+    got = {r.g: (r.kept, r.removed, r.mean, r.rounds) for r in iterative_trim(rows, ["g"], "v").collect()}
+    assert got == {"A": (40, 2, 10.5, 2), "B": (1, 0, 5.0, 0)}
+    scores = {r.v: (r.median, r.mad) for r in robust_z_scores(rows, ["g"], "v").where("g = 'A'").collect()}
+    assert set(scores.values()) == {(11.0, 1.0)}  # deviations: twenty of 0, twenty of 1, 29 and 989
