@@ -21,6 +21,8 @@ from stratus.llm.common import id_fold, slices, table
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
+#: Windows that are read together: few enough for their responses to stay in the processor's cache.
+TOGETHER = 16
 
 
 def windows_of(text: bytes | None) -> np.ndarray:
@@ -37,20 +39,26 @@ class ByteNetwork:
         self.weights = {"bytes": normal(256, depth, scale=0.5), "out": normal(filters * len(WIDTHS), len(languages), scale=0.1), "bias": np.zeros(len(languages), np.float32)}
         self.weights |= {w: normal(w * depth, filters, scale=(w * depth) ** -0.5) for w in WIDTHS}
 
+    def responses(self, windows: np.ndarray) -> np.ndarray:
+        """Response of every filter at every place of each window, in one matrix product; minus infinity where a filter would reach past the end."""
+        (count, length), depth, widest = windows.shape, self.weights["bytes"].shape[1], max(WIDTHS)
+        embedded = np.zeros((count, length + widest - 1, depth), np.float32)
+        embedded[:, :length] = self.weights["bytes"][windows]
+        runs = np.lib.stride_tricks.sliding_window_view(embedded.reshape(count, -1), widest * depth, axis=1)[:, ::depth]
+        filters = np.concatenate([np.pad(self.weights[w], ((0, (widest - w) * depth), (0, 0))) for w in WIDTHS], axis=1)
+        found = (runs.reshape(count * length, -1) @ filters).reshape(count, length, -1)
+        for width, part in zip(WIDTHS, np.split(found, len(WIDTHS), axis=2)):
+            part[:, length - width + 1 :] = -np.inf
+        return found
+
     def pooled(self, windows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Largest response of each filter in each window, not below zero, and where it lies."""
-        embedded = self.weights["bytes"][windows]
-        depth, responses, places = embedded.shape[2], [], []
-        for width in WIDTHS:
-            parts = self.weights[width].reshape(width, depth, -1)
-            count = windows.shape[1] - width + 1
-            response = sum(embedded[:, k : k + count] @ parts[k] for k in range(width))
-            places.append(response.argmax(axis=1))
-            responses.append(np.take_along_axis(response, places[-1][:, None], axis=1)[:, 0])
-        return np.maximum(np.concatenate(responses, axis=1), 0), places
+        found = self.responses(windows)
+        places = found.argmax(axis=1)
+        return np.maximum(np.take_along_axis(found, places[:, None], axis=1)[:, 0], 0), np.split(places, len(WIDTHS), axis=1)
 
     def evidence(self, windows: np.ndarray) -> np.ndarray:
-        return self.pooled(windows)[0] @ self.weights["out"] + self.weights["bias"]
+        return np.maximum(self.responses(windows).max(axis=1), 0) @ self.weights["out"] + self.weights["bias"]
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> dict:
         pooled, places = self.pooled(windows)
@@ -116,7 +124,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, id_column:
             for lo, hi in slices(texts):
                 parts = [windows_of(t) if has and network else np.zeros((0, WINDOW), np.uint8) for t, has in zip(texts[lo:hi], letters[lo:hi])]
                 rows = np.concatenate(parts)
-                evidence = [network.evidence(rows[k : k + 512]) for k in range(0, len(rows), 512)]
+                evidence = [network.evidence(rows[k : k + TOGETHER]) for k in range(0, len(rows), TOGETHER)]
                 sums = np.split(np.concatenate(evidence), np.cumsum([len(p) for p in parts])[:-1]) if evidence else parts
                 for held in sums:
                     chances = softmax(held.mean(axis=0)) if evidence and len(held) else None
