@@ -13,6 +13,7 @@ import struct
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from stratus.llm.common import slices, table
 FILL = 0.97
 #: Workers whose unfinished sequences are completed together.
 WORKERS_TOGETHER = 16
+#: Words that the tokenizer gets in one call.
+WORDS_TOGETHER = 200
 
 
 def cut(tokens: int, capacity: int) -> list[int]:
@@ -52,20 +55,31 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.newer, self.older, self.half = Tokenizer.from_file(path), {}, {}, most_words // 2
+        self.mark = self.ids(b"\1")[0]
+
+    def encode(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Words with their ids. They are encoded as one text, in which a mark follows each word."""
+        ids = np.array(self.ids(b" \1 ".join([*words, b""])), "<u4")
+        marks = np.flatnonzero(ids == self.mark)
+        if len(marks) != len(words):  # a word holds the mark itself
+            return ((w, np.array(self.ids(w), "<u4").tobytes()) for w in words)
+        raw, ends = ids.tobytes(), (4 * marks).tolist()
+        return ((w, raw[a:b]) for w, a, b in zip(words, [0, *(e + 4 for e in ends)], ends))
+
+    def ids(self, text: bytes) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)[0].ids
 
     def __call__(self, texts: list[bytes | None], end_id: int) -> list[bytes]:
         """Each text's ids and the end id, as little-endian unsigned 32-bit integers."""
         words, newer = [t.split() if t else [] for t in texts], self.newer
         new = []
-        for word in {w for doc in words for w in doc if w not in newer}:
+        for word in set().union(*words) - newer.keys():
             if word in self.older:
                 newer[word] = self.older[word]
             else:
                 new.append(word)
-        for k in range(0, len(new), 5000):
-            part = new[k : k + 5000]
-            for word, code in zip(part, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)):
-                newer[word] = struct.pack(f"<{len(code.ids)}I", *code.ids)
+        for k in range(0, len(new), WORDS_TOGETHER):
+            newer.update(self.encode(new[k : k + WORDS_TOGETHER]))
         if len(newer) > self.half:
             self.older, self.newer = newer, {}
         end = struct.pack("<I", end_id)
@@ -142,7 +156,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
         sequences = Sequences(capacity, (2 * worker) << 32)
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for lo, hi in slices(texts):
+            for lo, hi in slices(texts, 1 << 22):
                 done: list[dict] = []
                 for doc, tokens in zip(ids[lo:hi], encode(texts[lo:hi], end_id)):
                     start, count = 0, len(tokens) // 4

@@ -137,6 +137,8 @@ def test_packed_tokens_are_the_tokenizers(spark, docs, empty):
             at += len(p["tokens"]) // 4
         assert at <= 2048
     assert packing.pack_documents(empty, path).count() == 0
+    odd = "a\x01b \x01 it's \u00a0É12 <|endoftext|> \u0301x"
+    assert list(memoryview(packing.WordTokenizer(path)([odd.encode()], 1)[0]).cast("I")) == [*Tokenizer.from_file(path).encode(odd, add_special_tokens=False).ids, 1]
 
 
 def test_language_model_prefers_what_it_has_read(spark, docs, empty):
