@@ -50,7 +50,7 @@ class WordTokenizer:
     is full, it becomes the older half, and what was in that is forgotten unless it was met again.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
@@ -156,7 +156,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
         sequences = Sequences(capacity, (2 * worker) << 32)
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for lo, hi in slices(texts, 1 << 22):
+            for lo, hi in slices(texts):
                 done: list[dict] = []
                 for doc, tokens in zip(ids[lo:hi], encode(texts[lo:hi], end_id)):
                     start, count = 0, len(tokens) // 4
