@@ -1,18 +1,20 @@
 """Main text of web pages, by wrappers inferred from pages of the same host.
 
-Pages of one host share a template. Their token streams (tags and texts) are
-aligned one after another into a union-free regular expression: texts that
-differ become slots, tokens that some pages lack become optional, and groups
-that follow themselves become repeated. What stays constant is the template, and
-what fills the slots is the host's content. A page's main text is then read from
-the slots inside the article, without the parts that no article consists of.
+Pages of one host share a template. Their streams of block tags and texts are
+aligned into a union-free regular expression: tokens that some pages lack become
+optional, and groups that follow themselves become repeated. Each place for a
+text remembers on how many pages which text stood there. What most pages repeat
+is the template, and what differs fills its slots: the host's content. A page's
+main text is what fills slots inside its article, without the parts that no
+article consists of.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
@@ -39,124 +41,167 @@ MAIN = ("article", "main")
 
 
 class Text(NamedTuple):
-    """A piece of text and where it stands."""
+    """The text of a block and where it stands."""
 
     text: str
     inside: str  # the main element around it, if any
     aside: bool  # whether it belongs to what no article consists of
-    block: int
+    after: str  # the block tag before it
 
+    def entry(self) -> str:
+        """The text's place, length and words, as templates hold them; of a long text, its beginning and a hash."""
+        text = " ".join(self.text.split())
+        return f"{self.inside}{self.after}\t{len(text)}\t{text if len(text) <= 80 else text[:40] + hashlib.blake2b(text.encode('utf-8', 'replace'), digest_size=12).hexdigest()}"
 
-def texts_of(page: str) -> Iterator[Text]:
-    """The texts of a page in order. Tags left open close with an element around them."""
+
+def parts_of(page: str) -> Iterator[str | Text]:
+    """The block tags and block texts of a page in order. Tags left open close with an element around them."""
     open_: list[tuple[str, bool]] = []
-    block = 0
+    pieces: dict[tuple[str, bool], list[str]] = {}
+    after = ""
     for match in TOKEN.finditer(page):
         token = match[0]
-        tag = TAG.match(token) if token[0] == "<" else None
         if match[1] or token.startswith(("<!", "<?")):
             continue
+        tag = TAG.match(token) if token[0] == "<" else None
         if not tag:
-            yield Text(token, next((m for m in MAIN if any(t == m for t, _ in open_)), ""), any(a for _, a in open_), block)
+            names = {t for t, _ in open_}
+            pieces.setdefault((next((m for m in MAIN if m in names), ""), any(a for _, a in open_)), []).append(token)
             continue
-        name = tag[2].lower()
-        block += name not in INLINE
+        name, marks = tag[2].lower(), NAMES.findall(tag[3])
+        if name not in INLINE:
+            yield from (Text(text, *where, after) for where, held in pieces.items() if (text := "".join(held)).strip())
+            pieces = {}
+            after = f"<{tag[1]}{name}{' ' * bool(marks)}{''.join(sorted(marks))}>"
+            yield after
         if tag[1]:
             at = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
             if at is not None:
                 del open_[at:]
         elif name not in VOID and not token.endswith("/>"):
-            words = {w for v in NAMES.findall(tag[3]) for w in re.split(r"[^a-z]+", v.lower())}
+            words = {w for v in marks for w in re.split(r"[^a-z]+", v.lower())}
             header = name == "header" and not any(t in MAIN for t, _ in open_)
             open_ = [x for x in open_ if x[0] != "p"] if name == "p" else open_
             open_.append((name, name in ASIDE_TAGS or header or bool(words & ASIDE_NAMES) and name not in ("html", "body", *MAIN)))
+    yield from (Text(text, *where, after) for where, held in pieces.items() if (text := "".join(held)).strip())
 
 
 class Node(NamedTuple):
-    """A part of a wrapper: a tag, a text (None: a slot) or a repeated group."""
+    """A part of a wrapper: a tag, a place for texts or a repeated group."""
 
     key: str
-    text: str | None = None
+    texts: dict[str, int]  # the pages that each text was on
     group: tuple = ()
     optional: bool = False
+    pages: int = 1
+    chars: int = 0  # the length of all texts here that stand in main elements
 
 
 def merged(a: Node, b: Node) -> Node:
-    return Node(a.key, a.text if a.text == b.text else None, tuple(map(merged, a.group, b.group)), a.optional or b.optional)
+    """One node for the same place on other pages. It takes over the texts of `a`."""
+    for text, pages in b.texts.items():
+        a.texts[text] = a.texts.get(text, 0) + pages
+    return Node(a.key, a.texts, tuple(map(merged, a.group, b.group)), a.optional or b.optional, a.pages + b.pages, a.chars + b.chars)
+
 
+def repeated(a: Node, b: Node) -> Node:
+    """One node for two places on the same page."""
+    return Node(a.key, a.texts | b.texts, tuple(map(repeated, a.group, b.group)), chars=a.chars + b.chars)
 
-def nodes_of(page: str, longest: int = 24) -> list[Node]:
-    """A page's tokens, with groups of up to `longest` tokens that follow themselves folded into one."""
+
+def nodes_of(parts: Iterable[str | Text], longest: int = 24) -> list[Node]:
+    """A page's parts, with groups of up to `longest` that follow themselves folded into one."""
     nodes: list[Node] = []
-    for match in TOKEN.finditer(page):
-        if match[1] or match[0].startswith(("<!", "<?")) or not match[0].strip():
-            continue
-        tag = TAG.match(match[0])
-        names = "".join(sorted(NAMES.findall(tag[3]))) if tag else ""
-        nodes.append(Node(f"<{tag[1]}{tag[2].lower()}{' ' * bool(names)}{names}>") if tag else Node("#", " ".join(match[0].split())))
+    for part in parts:
+        nodes.append(Node(part, {}) if isinstance(part, str) else Node("#", {} if part.aside else {part.entry(): 1}, chars=len(part.text) if part.inside and not part.aside else 0))
+        key = nodes[-1].key
         for size in range(1, min(longest, len(nodes) - 1) + 1):
-            last = nodes[-size:]
             before = nodes[-size - 1]
-            if before.group and [n.key for n in before.group] == [n.key for n in last]:
-                nodes[-size - 1 :] = [before._replace(group=tuple(map(merged, before.group, last)))]
+            if before.group and len(before.group) == size and before.group[-1].key == key and all(x.key == y.key for x, y in zip(before.group, nodes[-size:])):
+                nodes[-size - 1 :] = [before._replace(group=tuple(map(repeated, before.group, nodes[-size:])))]
                 break
-            if size > 1 and [n.key for n in nodes[-2 * size : -size]] == [n.key for n in last]:
-                group = tuple(map(merged, nodes[-2 * size : -size], last))
-                nodes[-2 * size :] = [Node("(" + "".join(n.key for n in group) + ")+", group=group)]
+            if size > 1 and before.key == key and 2 * size <= len(nodes) and all(x.key == y.key for x, y in zip(nodes[-2 * size : -size], nodes[-size:])):
+                group = tuple(map(repeated, nodes[-2 * size : -size], nodes[-size:]))
+                nodes[-2 * size :] = [Node("(" + "".join(n.key for n in group) + ")+", {}, group)]
                 break
     return nodes
 
 
-def align(wrapper: list[Node], page: list[Node]) -> list[Node]:
-    """The wrapper, widened to match the page too."""
+def align(wrapper: list[Node], other: list[Node]) -> list[Node]:
+    """The wrapper, widened to match the other's pages too."""
     out: list[Node] = []
-    for same, a, b, c, d in SequenceMatcher(None, [n.key for n in wrapper], [n.key for n in page], autojunk=False).get_opcodes():
+    for same, a, b, c, d in SequenceMatcher(None, [n.key for n in wrapper], [n.key for n in other], autojunk=False).get_opcodes():
         if same == "equal":
-            out += map(merged, wrapper[a:b], page[c:d])
+            out += map(merged, wrapper[a:b], other[c:d])
         else:
-            out += [n._replace(optional=True) for n in [*wrapper[a:b], *page[c:d]]]
+            out += [n._replace(optional=True) for n in [*wrapper[a:b], *other[c:d]]]
+    return out
+
+
+def aligned(wrappers: Iterable[list[Node]]) -> list[Node]:
+    """One wrapper for all. Those of the same form are merged first, and the most common form is widened by the others."""
+    forms: dict[tuple, list[Node]] = {}
+    for wrapper in wrappers:
+        form = tuple(n.key for n in wrapper)
+        forms[form] = list(map(merged, forms[form], wrapper)) if form in forms else wrapper
+    first, *others = sorted(forms.items(), key=lambda f: (-max((n.pages for n in f[1]), default=0), f[0])) or [((), [])]
+    out = first[1]
+    for _, wrapper in others:
+        out = align(out, wrapper)
     return out
 
 
 def infer_wrapper(pages: list[str]) -> list[Node]:
-    wrapper = nodes_of(pages[0]) if pages else []
-    for page in pages[1:]:
-        wrapper = align(wrapper, nodes_of(page))
-    return wrapper
+    return aligned(nodes_of(parts_of(page)) for page in pages)
 
 
 def expression(wrapper: list[Node] | tuple) -> str:
     """The wrapper as a regular expression; #text is a slot."""
-    part = lambda n: f"({expression(n.group)})+" if n.group else n.key if n.key != "#" else "#text" if n.text is None else n.text
+    text = lambda n: next(iter(n.texts)).split("\t", 2)[2] if len(n.texts) == 1 else "#text"
+    part = lambda n: f"({expression(n.group)})+" if n.group else n.key if n.key != "#" else text(n)
     return "".join(f"({part(n)})?" if n.optional else part(n) for n in wrapper)
 
 
-def constants(wrapper: list[Node] | tuple) -> set[str]:
-    """Texts that the template itself holds."""
-    return {n.text for n in wrapper if n.text is not None and not n.optional} | {t for n in wrapper for t in constants(n.group)}
+def flat(wrapper: list[Node] | tuple) -> Iterator[Node]:
+    for node in wrapper:
+        yield node
+        yield from flat(node.group)
+
+
+def constants(wrapper: list[Node]) -> set[str]:
+    """Texts that the template itself holds: those on more than half of the pages that have their place.
+
+    Two pages are enough for that outside a main element, three inside. Where such texts make up most of what the
+    host's main elements hold, its pages are versions of one article, and what they share there is content.
+    """
+    often = {t: pages for n in flat(wrapper) for t, pages in n.texts.items() if 2 * pages > n.pages and pages > 1 + t.startswith(MAIN)}
+    shared = sum(pages * int(t.split("\t", 2)[1]) for t, pages in often.items() if t.startswith(MAIN))
+    versions = 2 * shared > sum(n.chars for n in flat(wrapper))
+    return {t for t in often if not (versions and t.startswith(MAIN))}
+
+
+def main_parts(parts: Iterable[str | Text]) -> list[Text]:
+    """The texts in a page's main element, or without one, all; nothing of what stands aside."""
+    texts = [t for t in parts if isinstance(t, Text) and not t.aside]
+    region = next((m for m in MAIN if any(t.inside == m for t in texts)), "")
+    return [t for t in texts if t.inside == region]
 
 
-def main_text(page: str, region: str, template: set[str]) -> str:
-    """The text of a page's main element, or without one, all that fills slots of the template; nothing of what stands aside."""
-    texts = [t for t in texts_of(page) if not t.aside]
-    inside = [t for t in texts if t.inside and (t.inside == region or not any(x.inside == region for x in texts))]
-    kept = inside or [t for t in texts if " ".join(t.text.split()) not in template]
-    out, block = [], None
-    for t in kept:
-        out += [" "] * (t.block != block) + [t.text]
-        block = t.block
-    return " ".join(html.unescape("".join(out)).split())
+def main_text(page: str, template: set[str]) -> str:
+    """What fills slots of the template in a page's main part."""
+    kept = [t.text for t in main_parts(parts_of(page)) if t.entry() not in template]
+    return " ".join(html.unescape(" ".join(kept)).split())
 
 
 def host_of(url: str):
     return F.coalesce(F.lower(F.regexp_extract(F.col(url), "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
 
 
-WRAPPER = T.StructType([T.StructField("host", T.StringType()), T.StructField("wrapper", T.StringType()), T.StructField("region", T.StringType()), T.StructField("template", T.ArrayType(T.StringType()))])
+WRAPPER = T.StructType([T.StructField("host", T.StringType()), T.StructField("wrapper", T.StringType()), T.StructField("template", T.ArrayType(T.StringType()))])
 
 
 def infer_wrappers(pages: DataFrame, most_pages: int = 12) -> DataFrame:
-    """One row per host: its wrapper as an expression, the main element it has, and the template's own texts.
+    """One row per host: its wrapper as an expression, and the template's own texts with their places.
 
     A wrapper is inferred from up to `most_pages` pages of the host, chosen by a hash. A host with a single page has no
     constant texts, since nothing tells them from content. Pages without a url or host share the empty one.
@@ -166,8 +211,7 @@ def infer_wrappers(pages: DataFrame, most_pages: int = 12) -> DataFrame:
     def infer(host: pa.Table) -> pa.Table:
         held = sorted(set(host["html"].to_pylist()))
         wrapper = infer_wrapper(held)
-        keys = expression(wrapper)
-        row = {"host": host["host"][0].as_py(), "wrapper": keys, "region": next((m for m in MAIN if f"<{m}" in keys), ""), "template": sorted(constants(wrapper)) if len(held) > 1 else []}
+        row = {"host": host["host"][0].as_py(), "wrapper": expression(wrapper), "template": sorted(constants(wrapper))}
         return pa.Table.from_pylist([row], schema=arrow)
 
     rank = F.row_number().over(Window.partitionBy("host").orderBy("order", "html"))
@@ -185,11 +229,11 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h or "", r or "", set(t or ())) for h, r, t in zip(*(batch.column(c).to_pylist() for c in ("html", "region", "template")))]
+            texts = [main_text(h or "", set(t or ())) for h, t in zip(*(batch.column(c).to_pylist() for c in ("html", "template")))]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], schema=arrow)
 
     page = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    return page.join(wrappers.select("host", "region", "template"), "host", "left").select("page_id", "url", "html", "region", "template").mapInArrow(extract, schema)
+    return page.join(wrappers.select("host", "template"), "host", "left").select("page_id", "url", "html", "template").mapInArrow(extract, schema)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

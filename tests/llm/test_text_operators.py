@@ -89,6 +89,13 @@ def test_main_text_by_wrapper(spark):
     assert wrappers.expression(wrappers.infer_wrapper(["<ul><li>a</li><li>b</li></ul>", "<ul><li>c</li></ul><hr>"])).endswith("(<hr>)?")
 
 
+def test_lines_that_a_host_repeats_in_its_articles_are_not_main_text(spark):
+    page = lambda k: f"<body><article><h1>Head {k}</h1><p>{words(k, 9)}</p><p>{words(k + 50, 30)}</p><p>Diesen <a href='/{k}'>Beitrag</a> teilen</p></article></body>"
+    pages = spark.createDataFrame([(k, "http://h/x", page(k)) for k in range(6)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in wrappers.extract_text(pages, wrappers.infer_wrappers(pages)).collect()}
+    assert found == {k: f"Head {k} {words(k, 9)} {words(k + 50, 30)}" for k in range(6)}
+
+
 def test_quality_rules_on_held_out_texts(spark, empty):
     rows = [(k, words(k, 60) if k % 3 else words(k, 60).upper() + " !!! ###") for k in range(300)]
     docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
