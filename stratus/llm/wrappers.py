@@ -7,24 +7,28 @@ text remembers on how many pages which text stood there. What most pages repeat
 is the template, and what differs fills its slots: the host's content. A page's
 main text is what fills slots inside its article, without the parts that no
 article consists of.
+
+All pages of a host count, equal ones once. They are dealt into groups by a hash,
+each group gets a wrapper, and the groups' wrappers are aligned with each other.
 """
 
 from __future__ import annotations
 
 import hashlib
 import html
+import pickle
 import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stratus.llm.common import table
+from stratus.llm.common import shuffle_partitions, table
 
 #: Comments, scripts and the like with all they hold, then tags, then text.
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>|[^<]+|<", re.S | re.I)
@@ -49,9 +53,9 @@ class Text(NamedTuple):
     after: str  # the block tag before it
 
     def entry(self) -> str:
-        """The text's place, length and words, as templates hold them; of a long text, its beginning and a hash."""
+        """The text's place, length and words, as templates hold them; in place of a long text, a hash."""
         text = " ".join(self.text.split())
-        return f"{self.inside}{self.after}\t{len(text)}\t{text if len(text) <= 80 else text[:40] + hashlib.blake2b(text.encode('utf-8', 'replace'), digest_size=12).hexdigest()}"
+        return f"{self.inside}{self.after}\t{len(text)}\t{text if len(text) <= 40 else '#' + hashlib.blake2b(text.encode('utf-8', 'replace'), digest_size=8).hexdigest()}"
 
 
 def parts_of(page: str) -> Iterator[str | Text]:
@@ -169,7 +173,7 @@ def flat(wrapper: list[Node] | tuple) -> Iterator[Node]:
 
 
 def constants(wrapper: list[Node]) -> set[str]:
-    """Texts that the template itself holds: those on more than half of the pages that have their place.
+    """Texts that the template itself holds: those on more than half (at most 52 %, after `without_rare`) of the pages that have their place.
 
     Two pages are enough for that outside a main element, three inside. Where such texts make up most of what the
     host's main elements hold, its pages are versions of one article, and what they share there is content.
@@ -197,26 +201,50 @@ def host_of(url: str):
     return F.coalesce(F.lower(F.regexp_extract(F.col(url), "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
 
 
+def without_rare(wrapper: list[Node] | tuple) -> list[Node]:
+    """The wrapper without texts on less than a 64th of the pages that have their place. It stays small however many those are."""
+    return [n._replace(texts={t: c for t, c in n.texts.items() if 64 * c >= n.pages}, group=tuple(without_rare(n.group))) for n in wrapper]
+
+
+PART = T.StructType([T.StructField("host", T.StringType()), T.StructField("page", T.LongType()), T.StructField("nodes", T.BinaryType())])
 WRAPPER = T.StructType([T.StructField("host", T.StringType()), T.StructField("wrapper", T.StringType()), T.StructField("template", T.ArrayType(T.StringType()))])
 
 
-def infer_wrappers(pages: DataFrame, most_pages: int = 12) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per host: its wrapper as an expression, and the template's own texts with their places.
 
-    A wrapper is inferred from up to `most_pages` pages of the host, chosen by a hash. A host with a single page has no
-    constant texts, since nothing tells them from content. Pages without a url or host share the empty one.
+    Pages with the same main text count once. A host with a single page has no constant texts, since nothing tells
+    them from content. Pages without a url or host share the empty one.
     """
-    arrow = to_arrow_schema(WRAPPER)
+    part, arrow = to_arrow_schema(PART), to_arrow_schema(WRAPPER)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held: dict[tuple, bytes] = {}
+            for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+                parts = list(parts_of(page))
+                text = "\n".join(" ".join(t.text.split()) for t in main_parts(parts))
+                key = host, int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+                nodes = pickle.dumps(nodes_of(parts))
+                held[key] = min(held.get(key, nodes), nodes)
+            yield pa.RecordBatch.from_pylist([{"host": h, "page": p, "nodes": n} for (h, p), n in held.items()], schema=part)
+
+    def infer_parts(group: pa.Table) -> pa.Table:
+        hosts: dict[str, dict[int, bytes]] = {}
+        for host, page, nodes in zip(*(group[c].to_pylist() for c in ("host", "page", "nodes"))):
+            held = hosts.setdefault(host, {})
+            held[page] = min(held.get(page, nodes), nodes)
+        rows = [{"host": h, "page": min(held), "nodes": pickle.dumps(without_rare(aligned(pickle.loads(held[p]) for p in sorted(held))))} for h, held in hosts.items()]
+        return pa.Table.from_pylist(rows, schema=part)
 
     def infer(host: pa.Table) -> pa.Table:
-        held = sorted(set(host["html"].to_pylist()))
-        wrapper = infer_wrapper(held)
-        row = {"host": host["host"][0].as_py(), "wrapper": expression(wrapper), "template": sorted(constants(wrapper))}
-        return pa.Table.from_pylist([row], schema=arrow)
-
-    rank = F.row_number().over(Window.partitionBy("host").orderBy("order", "html"))
-    page = pages.select(host_of("url").alias("host"), "html").where("html IS NOT NULL").withColumn("order", F.xxhash64("html"))
-    return page.withColumn("rank", rank).where(F.col("rank") <= most_pages).select("host", "html").groupBy("host").applyInArrow(infer, WRAPPER)
+        parts = sorted(zip(host["page"].to_pylist(), host["nodes"].to_pylist()))
+        wrapper = aligned(pickle.loads(nodes) for _, nodes in parts)
+        return pa.Table.from_pylist([{"host": host["host"][0].as_py(), "wrapper": expression(wrapper), "template": sorted(constants(wrapper))}], schema=arrow)
+
+    page = pages.select(host_of("url").alias("host"), "html").where("html IS NOT NULL").mapInArrow(read, PART)
+    group = F.pmod(F.xxhash64("host", "page"), F.lit(shuffle_partitions(pages.sparkSession)))
+    return page.groupBy(group.alias("group")).applyInArrow(infer_parts, PART).groupBy("host").applyInArrow(infer, WRAPPER)
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:

@@ -96,6 +96,16 @@ def test_lines_that_a_host_repeats_in_its_articles_are_not_main_text(spark):
     assert found == {k: f"Head {k} {words(k, 9)} {words(k + 50, 30)}" for k in range(6)}
 
 
+def test_all_pages_of_a_host_shape_its_wrapper(spark):
+    plain = lambda k: f"<body><div><p>Zur Startseite</p></div><h1>Head {k}</h1><div>{words(k, 20)}</div></body>"
+    article = lambda k: f"<body><p>Menü</p>\n<article><h1>Head {k}</h1><div>{words(k, 20)}</div></article></body>"
+    # Of every page there are twelve copies, so any dozen rows chosen by a hash hold a single page.
+    rows = [(100 * copy + k, article(k) if k % 6 == 0 else plain(k)) for k in range(24) for copy in range(12)]
+    pages = spark.createDataFrame([(k, "http://h/x", p) for k, p in rows], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in wrappers.extract_text(pages, wrappers.infer_wrappers(pages)).collect()}
+    assert found == {k: f"Head {k % 100} {words(k % 100, 20)}" for k, _ in rows}
+
+
 def test_quality_rules_on_held_out_texts(spark, empty):
     rows = [(k, words(k, 60) if k % 3 else words(k, 60).upper() + " !!! ###") for k in range(300)]
     docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
