@@ -4,7 +4,8 @@ A vector is turned by three fast Hadamard transforms with random signs, and
 hashed to the nearest vertex of the cross-polytope: the axis on which it is
 longest, and its direction there. A few such hashes make a bucket. Every vector
 also enters the buckets of its second-best vertices (multiprobe). Vectors that
-share a bucket are compared exactly.
+share a bucket are compared exactly. More hashes make buckets smaller and chances
+to meet rarer, so the number of tables grows with them.
 
 A pair may share several buckets, so it counts in the first of them alone. Large
 buckets are cut into chunks, and pairs of chunks are compared by different
@@ -59,6 +60,18 @@ def buckets(unit: np.ndarray, tables: int, hashes: int) -> np.ndarray:
     return np.stack(out, axis=1).astype(np.int64)
 
 
+def tables_for(recall: float, threshold: float, width: int, hashes: int) -> int:
+    """How many tables bring that share of pairs just at the threshold together, from trials with random pairs."""
+    trials, pairs = 16, max(200, (1 << 17) // width)
+    x, y = np.random.default_rng(width).standard_normal((2, pairs, width))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(axis=1)[:, None] * x
+    y = threshold * x + math.sqrt(max(0.0, 1 - threshold**2)) * y / np.maximum(np.linalg.norm(y, axis=1), 1e-300)[:, None]
+    a, b = (buckets(v, trials, hashes).reshape(pairs, trials, -1) for v in (x, y))
+    meet = (a[..., :, None] == b[..., None, :]).any(axis=(2, 3)).mean()
+    return 1 if meet == 1 else math.ceil(math.log(1 - recall) / math.log(1 - max(meet, 1 / (pairs * trials))))
+
+
 def compare(threshold: float, schema: pa.Schema):
     """For the buckets of one shard: each vector's links that no earlier bucket has counted, and a smallest linked vector."""
 
@@ -104,15 +117,16 @@ def compare(threshold: float, schema: pa.Schema):
     return run
 
 
-def similar_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int = 8, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def similar_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int = 8, recall: float = 0.999, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Links between vectors with a cosine of at least `threshold`, computed in double precision.
 
     One row per row of the input: id (an integer), n_links (other rows linked directly) and component, the
     smallest id that links reach. Vectors that are null, zero, or hold nulls or values that aren't finite link with nothing. So
     do vectors of different lengths. Repeated rows link with each other. Equal vectors are told by a 64-bit hash.
 
-    A bucket joins as many hashes as keep buckets small at the number of vectors. With eight tables, at least
-    98 % of pairs just at a cosine of 0.9 are found, and more above; none below the threshold is ever linked.
+    A bucket joins as many hashes as keep buckets small at the number of vectors. There are at least `tables` tables, and
+    as many more as it takes to find about `recall` of the pairs just at the threshold, whatever the number of vectors.
+    Of closer pairs more are found; none below the threshold is ever linked.
     """
     row = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -122,6 +136,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int = 8,
 
     count, widest = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     hashes = max(1, round(math.log(max(count, 2)) / math.log(2 * max(widest or 2, 2))))
+    tables = max(tables, tables_for(recall, threshold, max(widest or 2, 2), hashes))
 
     hashed_type = T.StructType([T.StructField("node", T.LongType()), T.StructField("copies", T.LongType()), T.StructField("unit", T.BinaryType()), T.StructField("codes", T.BinaryType()), T.StructField("buckets", T.ArrayType(T.LongType()))])
     hashed_arrow = to_arrow_schema(hashed_type)

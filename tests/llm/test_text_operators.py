@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,6 +139,17 @@ def test_similar_vectors_equal_brute_force(spark):
     assert {x["id"]: (x["n_links"], x["component"]) for x in found} == {k: (len(linked.get(k, ())), label[k]) for k, _ in rows}
 
 
+@pytest.mark.parametrize("hashes", [2, 3, 4, 5])
+def test_pairs_at_the_threshold_meet_with_any_number_of_hashes(hashes):
+    x, y = np.random.default_rng(7).standard_normal((2, 2000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(axis=1)[:, None] * x
+    y = 0.9 * x + 0.19**0.5 * y / np.linalg.norm(y, axis=1)[:, None]
+    tables = max(8, vector_duplicates.tables_for(0.999, 0.9, 64, hashes))
+    a, b = (vector_duplicates.buckets(v, tables, hashes) for v in (x, y))
+    assert np.mean([len(np.intersect1d(p, q)) > 0 for p, q in zip(a, b)]) >= 0.995
+
+
 def test_packed_tokens_are_the_tokenizers(spark, docs, empty):
     from tokenizers import Tokenizer
 
