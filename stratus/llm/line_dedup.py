@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from stratus.llm.common import checkpointed, table
 
+#: All characters that count as white space at the ends of lines.
+SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
 
 def ranked(suffixes: DataFrame, *keys: str) -> DataFrame:
     """The suffixes whose keys occur more than once, with the keys' rank in sorted order in their place."""
@@ -49,7 +52,7 @@ def deduplicate_lines(docs: DataFrame, min_words: int = 50, id_column: str = "do
     """
     text = F.col(text_column)
     docs = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(F.col(id_column).cast("string"), text).alias("key"))
-    lines = docs.select("key", "id", F.filter(F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(F.trim(x)).alias("line"), line_words(x).alias("words"))), lambda x: x["words"] > 0).alias("lines"))
+    lines = docs.select("key", "id", F.filter(F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(F.trim(x, F.lit(SPACES))).alias("line"), line_words(x).alias("words"))), lambda x: x["words"] > 0).alias("lines"))
     run = lambda first, length: F.struct(first.alias("first"), length.alias("length"))
     words = F.col("lines.words")
     runs = F.transform("lines", lambda x, i: F.struct(

@@ -52,6 +52,13 @@ def test_later_copies_of_long_runs_are_deleted(spark, empty):
     assert line_dedup.deduplicate_lines(empty).count() == 0
 
 
+def test_white_space_at_line_ends_does_not_tell_copies_apart(spark):
+    lines = [words(k, 20) for k in (3, 4, 5)]
+    rows = [(1, "\n".join(lines)), (2, "\r\n".join(lines)), (3, "\t\n\t".join(lines)), (4, "\u00a0\n\u3000".join(lines))]
+    found = {r["doc"]["doc_id"]: r["deleted_lines"] for r in line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: 0, 2: 3, 3: 3, 4: 3}
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "é<p>WARC/1.1\r\n\r\n" + words(5, 3000)
     rows = [(1, "http://a/", long), (2, "http://a/", long), (3, None, None), (4, "u", "short"), (5, "u", "short"), (None, "u", "x" * 1500)]
