@@ -46,7 +46,7 @@ def deduplicate_lines(docs: DataFrame, min_words: int = 50, id_column: str = "do
 
     Returns each document in a struct column `doc`, its remaining `text`, and `deleted_lines`. Copies are found between and
     within documents; the one of the smallest id stays (nulls last, ties by a hash of the text), within a document
-    the first. Lines are equal if they are so without white space at their ends; blank lines between deleted ones
+    the first. A copy that overlaps the one that stays is no later copy. Lines are equal if they are so without white space at their ends; blank lines between deleted ones
     stay. Null texts stay null. Rows that repeat both id and text are the same document, so each of them keeps
     what that document keeps. A text that consists of later copies alone becomes empty.
     """
@@ -82,7 +82,8 @@ def deduplicate_lines(docs: DataFrame, min_words: int = 50, id_column: str = "do
     order = F.struct(F.col("id").isNull().alias("none"), "id", "key", "first")
     interval = ["length", "head", "tail"]
     kept = named.groupBy(*interval).agg(F.min(order).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = named.withColumn("order", order).join(kept, interval).where(~F.col("order").eqNullSafe(F.col("kept")))
+    overlaps = (F.col("key") == F.col("kept.key")) & (F.col("first") < F.col("kept.first") + F.col("length"))
+    copies = named.join(kept, interval).where(~overlaps)
     deleted = copies.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", F.col("first") + F.col("length") - 1)))).alias("deleted"))
 
     split = F.split("text", "\n")

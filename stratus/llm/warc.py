@@ -7,7 +7,7 @@ that origin, orders them by segment number, verifies the total length and takes
 the chunk framing off.
 
 Records are written and split by Spark's own text source, so archives can lie in
-any store that Spark reaches, and large files are read by many tasks.
+any store that Spark reaches. One task reads each compressed file.
 """
 
 from __future__ import annotations
@@ -65,7 +65,8 @@ def write_archive(pages: DataFrame, path: str, segment_chars: int = 8192) -> Non
         line("WARC-Type", F.when(~first, "continuation").when(F.col("revisit"), "revisit").otherwise("response")),
         line("WARC-Record-ID", urn(F.when(first, F.col("uuid")).otherwise(joined(F.col("uuid"), "-", F.col("segment").cast("string"))))),
         line("WARC-Date", "1970-01-01T00:00:00Z"),
-        line("WARC-Target-URI", F.regexp_replace("url", "[\\r\\n]", "")),
+        # White space ends an address that the version string ends, so that no record seems to start there.
+        line("WARC-Target-URI", F.regexp_replace(F.regexp_replace("url", "[\\r\\n]", ""), "WARC/1\\.1\\z", "$0 ")),
         line("WARC-Payload-Digest", joined("sha1:", F.col("digest")), first),
         line("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", F.col("revisit") & first),
         line("Page-ID", F.col("page_id").cast("string"), first),
@@ -171,8 +172,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, read the archive back and report each page's payload and record."""
+    """Archive all pages, read the archive back and report each page's payload and record. Damaged records have no digest."""
     path = shared_folder(spark, "warc")
     write_archive(table(spark, data_dir, "pages"), path)
     pages = read_archive(spark, path).where("record_type IN ('response', 'revisit')")
-    return pages.select("page_id", "payload_bytes", F.coalesce(F.sha1("payload"), "digest").alias("payload_digest"), "record_type", "refers_to")
+    digest = F.when((F.col("record_type") == "revisit") & F.col("complete"), F.col("digest")).otherwise(F.sha1("payload"))
+    return pages.select("page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")

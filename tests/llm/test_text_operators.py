@@ -59,6 +59,38 @@ def test_white_space_at_line_ends_does_not_tell_copies_apart(spark):
     assert found == {1: 0, 2: 3, 3: 3, 4: 3}
 
 
+def without_later_copies(rows, least):
+    """The lines that stay of each (id, lines), by looking at every pair of runs."""
+    size = lambda lines: sum(len(x.split()) for x in lines)
+    seen, gone = {}, set()
+    for i, lines in sorted(rows):
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(lines[a:b])
+                # The shortest runs of enough words from here on or up to here; longer ones are unions of these.
+                if size(run) >= least and (size(run[:-1]) < least or size(run[1:]) < least):
+                    doc, first = seen.setdefault(run, (i, a))
+                    if doc != i or a >= first + len(run):
+                        gone |= {(i, k) for k in range(a, b)}
+    return {i: [x for k, x in enumerate(lines) if (i, k) not in gone] for i, lines in rows}
+
+
+def test_line_deduplication_equals_a_look_at_every_pair_of_runs(spark):
+    line, draw = words(3, 20), random.Random(4)
+    some = [words(k, n) for k, n in enumerate((5, 20, 20, 30, 60))]
+    rows = [(0, [line] * 6), (1, [line, some[0]] * 7), *((i, draw.choices(some, k=draw.randrange(1, 14))) for i in range(2, 40))]
+    found = line_dedup.deduplicate_lines(spark.createDataFrame([(i, "\n".join(x), 1, "x") for i, x in rows], "doc_id long, text string, first int, key string")).collect()
+    assert {r["doc"]["doc_id"]: r["text"].split("\n") if r["text"] else [] for r in found} == without_later_copies(rows, 50)
+    assert without_later_copies(rows[:1], 50) == {0: [line] * 3}
+
+
+def test_address_that_ends_in_the_version_string(spark, tmp_path):
+    rows = [(1, "http://a/WARC/1.1", "one"), (2, "http://a/WARC/1.1\r\n", "WARC/1.1\r\ntwo"), (3, "WARC/1.1/x", "WARC/1.1")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {r["page_id"]: r["payload_digest"] for r in warc.archive_round_trip(spark, str(tmp_path)).collect()}
+    assert found == {i: hashlib.sha1(html.encode()).hexdigest() for i, _, html in rows}
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "é<p>WARC/1.1\r\n\r\n" + words(5, 3000)
     rows = [(1, "http://a/", long), (2, "http://a/", long), (3, None, None), (4, "u", "short"), (5, "u", "short"), (None, "u", "x" * 1500)]
