@@ -7,7 +7,9 @@ A data folder holds one Parquet dataset per table, named ``<table>.parquet``:
   ``city string``, the reading, and ``ingested_at timestamp``;
 * ``city_attributes``, the station registry (``City, Country, Latitude,
   Longitude``; any capitalisation);
-* ``city_timezones``, the zone lookup (``city, timezone``).
+* ``city_timezones``, the zone lookup (``city, timezone``);
+* ``station_names``, which station reported under which name, and when
+  (``station_id, city, valid_from, valid_to``; an open end is NULL).
 
 Schemas are declared rather than inferred, so a scan reads only the footer
 and the columns a query needs, and a type drift fails loudly.
@@ -27,6 +29,7 @@ FEEDS = NUMERIC_FEEDS + (DESCRIPTION_FEED,)
 
 REGISTRY = "city_attributes"
 ZONES = "city_timezones"
+STATION_NAMES = "station_names"
 
 
 def feed_schema(feed: str) -> T.StructType:
@@ -54,6 +57,15 @@ ZONES_SCHEMA = T.StructType(
     [T.StructField("city", T.StringType()), T.StructField("timezone", T.StringType())]
 )
 
+STATION_NAMES_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.LongType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+    ]
+)
+
 
 def table_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
@@ -97,6 +109,11 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_declared(spark, table_path(data_dir, ZONES), ZONES_SCHEMA)
 
 
+def read_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which station held which name: ``station_id, city, valid_from, valid_to`` (exclusive; NULL is open)."""
+    return _read_declared(spark, table_path(data_dir, STATION_NAMES), STATION_NAMES_SCHEMA)
+
+
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     """The registry from its CSV file (header row, any capitalisation).
 

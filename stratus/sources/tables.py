@@ -48,11 +48,21 @@ def write_version(table: DataFrame, root: str, version: int) -> str:
 def scratch_folder(spark: SparkSession, prefix: str) -> str:
     """A new folder name for a run's outputs.
 
-    It lies under ``spark.checkpoint.dir`` when that is set (shared storage
-    on a cluster); only sessions without it, such as local runs, get a
-    folder in the local temporary directory.
+    It lies under ``spark.checkpoint.dir``, which a cluster has to set to
+    shared storage; only local sessions can do without it and get a folder in
+    the local temporary directory.
     """
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         return tempfile.mkdtemp(prefix=prefix)
     return f"{base.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """The frame, computed once and kept in the session's checkpoint folder; one is made where the session has none."""
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_folder(frame.sparkSession, "checkpoints-"))
+    return frame.checkpoint()

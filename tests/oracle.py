@@ -17,6 +17,7 @@ TABLES = (
     "weather_description",
     "city_attributes",
     "city_timezones",
+    "station_names",
 )
 
 

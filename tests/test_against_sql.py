@@ -17,6 +17,8 @@ MODULES = [
     "stratus.plans.climate",
     "stratus.plans.country_stats",
     "stratus.plans.excursion",
+    "stratus.plans.history",
+    "stratus.plans.network",
     "stratus.plans.quality",
     "stratus.plans.robust",
     "stratus.plans.series",
