@@ -47,13 +47,18 @@ def accepted(classified: DataFrame) -> DataFrame:
     return classified.where(~F.col("reason").isin(list(QUARANTINE_REASONS)))
 
 
-def quarantined(classified: DataFrame, feed: str) -> DataFrame:
-    """Quarantined rows in a feed-independent layout: the reading as text."""
-    return classified.where(F.col("reason").isin(list(QUARANTINE_REASONS))).select(
+def set_aside(classified: DataFrame, feed: str, reasons: Sequence[str]) -> DataFrame:
+    """Rows with one of the reasons in a feed-independent layout: the reading as text."""
+    return classified.where(F.col("reason").isin(list(reasons))).select(
         "feed", "reason", "datetime", "city", F.col(feed).cast("string").alias("value"), "ingested_at"
     )
 
 
+def quarantined(classified: DataFrame, feed: str) -> DataFrame:
+    """Quarantined rows of a feed."""
+    return set_aside(classified, feed, QUARANTINE_REASONS)
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], value: str, received: str = "ingested_at"
 ) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.time import hour_slot, hour_start, seconds_between
-from stratus.operators.quality import accepted, classify, curate, latest_per_key, quarantined
+from stratus.operators.quality import QUARANTINE_REASONS, accepted, classify, curate, latest_per_key, quarantined, set_aside
 from stratus.operators.runs import hour_number
 from stratus.operators.temporal import valid_times, with_utc_parts
 from stratus.plans.sql_snippets import PARSED_TIME
 from stratus.sources.feeds import DESCRIPTION_FEED, FEEDS, NUMERIC_FEEDS, read_feed
-from stratus.sources.tables import last_version, write_version
+from stratus.sources.tables import last_version, scratch_folder, write_next, write_version
 
 LATE_SECONDS = 86_400
 MIN_GAP_HOURS = 3
@@ -100,13 +100,20 @@ def upsert_readings_table(spark: SparkSession, batch: DataFrame, table_dir: str)
 # --- classification, quarantine and curation ---------------------------------
 
 
-def quarantine_invalid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per feed and classification reason; per feed they add up to its row count."""
-    parts = [classify(read_feed(spark, data_dir, f), f).select("feed", "reason") for f in FEEDS]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("rows"))
+def quarantine_invalid_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set invalid rows aside and pass the others on; returns the rows per feed and reason, which add up to the feeds.
+
+    Tables under ``out_dir`` (a new scratch folder when not given): ``quarantine`` holds each row that isn't valid,
+    with its feed and reason, and ``valid/<feed>`` the feed's others, unchanged.
+    """
+    root = out_dir or scratch_folder(spark, "quarantine-")
+    classified = {f: classify(read_feed(spark, data_dir, f), f) for f in FEEDS}
+    invalid = reduce(DataFrame.unionByName, (set_aside(rows, f, [*QUARANTINE_REASONS, "missing_value"]) for f, rows in classified.items()))
+    counts = [spark.read.parquet(write_next(invalid, f"{root}/quarantine")).select("feed", "reason")]
+    for feed, rows in classified.items():
+        valid = rows.where("reason = 'valid'").select("datetime", "city", feed, "ingested_at")
+        counts.append(spark.read.parquet(write_next(valid, f"{root}/valid/{feed}")).select(F.lit(feed).alias("feed"), F.lit("valid").alias("reason")))
+    return reduce(DataFrame.unionByName, counts).groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def curate_observations_frame(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -121,23 +128,19 @@ def curate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_curated(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
-    """Write the curated table and the quarantine table under ``out_dir``.
+    """Write the curated table and the quarantine table under ``out_dir`` and return their paths.
 
-    Both are overwritten, so re-running on the same input leaves the same
-    tables. Returns their paths.
+    Each run adds a version (see ``sources.tables``), equal to the one before if the input is the same.
     """
-    feeds = {f: read_feed(spark, data_dir, f) for f in FEEDS}
-    classified = {f: classify(df, f) for f, df in feeds.items()}
-    bad = [quarantined(c, f) for f, c in classified.items()]
-    quarantine = bad[0]
-    for b in bad[1:]:
-        quarantine = quarantine.unionByName(b)
+    classified = {f: classify(read_feed(spark, data_dir, f), f) for f in FEEDS}
+    quarantine = reduce(DataFrame.unionByName, (quarantined(c, f) for f, c in classified.items()))
     curated = curate({f: accepted(c) for f, c in classified.items()}).select("time", "city", *FEEDS, "ingested_at")
-    curated_path = os.path.join(out_dir, "observations")
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    curated.write.mode("overwrite").parquet(curated_path)
-    quarantine.write.mode("overwrite").partitionBy("feed").parquet(quarantine_path)
-    return curated_path, quarantine_path
+    return write_next(curated, f"{out_dir}/observations"), write_next(quarantine, f"{out_dir}/quarantine")
+
+
+def curated_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the curated and the quarantine table and return the curated one as stored."""
+    return spark.read.parquet(write_curated(spark, data_dir, out_dir or scratch_folder(spark, "curated-"))[0])
 
 
 # --- reports over the raw feeds ----------------------------------------------

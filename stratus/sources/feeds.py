@@ -112,20 +112,3 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which station held which name: ``station_id, city, valid_from, valid_to`` (exclusive; NULL is open)."""
     return _read_declared(spark, table_path(data_dir, STATION_NAMES), STATION_NAMES_SCHEMA)
-
-
-def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The registry from its CSV file (header row, any capitalisation).
-
-    The schema is declared, so the file is read without inference. The
-    header must name the registry columns in order, in any capitalisation;
-    columns come out in lower case.
-    """
-    header = spark.read.option("header", "false").csv(path).first()
-    if header is None:
-        raise ValueError(f"{path} is empty")
-    names = [str(v).strip().lower() for v in header]
-    expected = [f.name for f in REGISTRY_SCHEMA.fields]
-    if names != expected:
-        raise ValueError(f"{path}: header {list(header)} does not name {expected}")
-    return spark.read.schema(REGISTRY_SCHEMA).option("header", "true").option("enforceSchema", "true").csv(path)

@@ -45,6 +45,12 @@ def write_version(table: DataFrame, root: str, version: int) -> str:
     return f"{root}/{folder}"
 
 
+def write_next(table: DataFrame, root: str) -> str:
+    """Write ``table`` as the version after the last one under ``root`` and return its path."""
+    before = last_version(table.sparkSession, root)
+    return write_version(table, root, before[0] + 1 if before else 0)
+
+
 def scratch_folder(spark: SparkSession, prefix: str) -> str:
     """A new folder name for a run's outputs.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stratus.operators.robust import iterative_trim, robust_z_scores
 from stratus.operators.temporal import valid_times, with_utc_parts
 from stratus.plans import quality, robust, stations, wide
-from stratus.sources.feeds import NUMERIC_FEEDS, read_feed, read_registry
+from stratus.sources.feeds import FEEDS, NUMERIC_FEEDS, read_feed, read_registry
 from stratus.sources.tables import last_version, write_version
 from stratus.sources.wide import read_wide_csv
 from tests.conftest import data_root
@@ -92,14 +92,26 @@ def test_curated_tables_are_the_same_after_a_rerun(spark, odd):
     out = tempfile.mkdtemp(prefix="stratus-curated-")
     cur, qua = quality.write_curated(spark, odd, out)
     first = (spark.read.parquet(cur).count(), spark.read.parquet(qua).count())
-    quality.write_curated(spark, odd, out)
-    again_cur, again_qua = spark.read.parquet(cur), spark.read.parquet(qua)
+    again_cur, again_qua = (spark.read.parquet(path) for path in quality.write_curated(spark, odd, out))
+    assert last_version(spark, f"{out}/observations")[0] == 1
     assert (again_cur.count(), again_qua.count()) == first
     assert again_cur.exceptAll(quality.curate_observations(spark, odd)).count() == 0
     reasons = {r.reason for r in again_qua.select("reason").distinct().collect()}
     assert reasons <= {"bad_time", "out_of_span", "implausible"}
 
 
+def test_every_feed_row_is_set_aside_or_passed_on(spark, odd):
+    out = tempfile.mkdtemp(prefix="stratus-quarantine-")
+    counts = {(r.feed, r.reason): r.rows for r in quality.quarantine_invalid_readings(spark, odd, out).collect()}
+    for feed in FEEDS:
+        rows = read_feed(spark, odd, feed)
+        assert sum(n for (f, _), n in counts.items() if f == feed) == rows.count()
+        valid = spark.read.parquet(last_version(spark, f"{out}/valid/{feed}")[1])
+        assert valid.columns == rows.columns and valid.count() == counts[feed, "valid"] and valid.exceptAll(rows).count() == 0
+    invalid = spark.read.parquet(last_version(spark, f"{out}/quarantine")[1])
+    assert {(r.feed, r.reason): r["count"] for r in invalid.groupBy("feed", "reason").count().collect()} == {k: n for k, n in counts.items() if k[1] != "valid"}
+
+
 def test_dimension_writer_keeps_every_registry_row(spark, odd):
     out = os.path.join(tempfile.mkdtemp(prefix="stratus-dim-"), "stations")
     stations.write_station_dimension(spark, odd, out)

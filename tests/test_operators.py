@@ -165,21 +165,6 @@ def test_excursion_yoy_rank_rules(spark):
     assert not math.isnan(out["A"].hot)
 
 
-def test_registry_csv_reader_lowers_names_and_rejects_other_headers(spark, tmp_path):
-    from stratus.sources.feeds import read_registry_csv
-
-    good = tmp_path / "reg.csv"
-    # made-up registry rows
-    good.write_text("City,Country,Latitude,Longitude\nSt. John's,Arlenia,1.5,2.5\nNowhere,,,\n")
-    rows = read_registry_csv(spark, str(good)).collect()
-    assert rows[0].asDict() == {"city": "St. John's", "country": "Arlenia", "latitude": 1.5, "longitude": 2.5}
-    assert rows[1].country is None
-    bad = tmp_path / "bad.csv"
-    bad.write_text("Country,City,Latitude,Longitude\nArlenia,X,1,2\n")
-    with pytest.raises(ValueError):
-        read_registry_csv(spark, str(bad))
-
-
 def test_zone_of_literal_mapping(spark):
     from stratus.functions.time import zone_of
 
