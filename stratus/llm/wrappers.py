@@ -30,8 +30,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stratus.llm.common import shuffle_partitions, table
 
-#: Comments, scripts and the like with all they hold, then tags, then text.
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>|[^<]+|<", re.S | re.I)
+#: Comments, scripts and the like with all they hold, then tags, then text. A quote opens a value only after an equals sign.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|</?[a-zA-Z](?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+>|[^<]+|<", re.S | re.I)
 TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)(.*)", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: Elements that are never part of an article's text.
@@ -42,6 +42,7 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 MAIN = ("article", "main")
+HEADING = re.compile("(?:article|main)<h[1-6][ >]")
 
 
 class Text(NamedTuple):
@@ -84,9 +85,10 @@ def parts_of(page: str) -> Iterator[str | Text]:
                 del open_[at:]
         elif name not in VOID and not token.endswith("/>"):
             words = {w for v in marks for w in re.split(r"[^a-z]+", v.lower())}
-            header = name == "header" and not any(t in MAIN for t, _ in open_)
+            within = any(t in MAIN for t, _ in open_)
+            header, outer = name == "header" and not within, name in MAIN and not within  # an article in an article may be a comment
             open_ = [x for x in open_ if x[0] != "p"] if name == "p" else open_
-            open_.append((name, name in ASIDE_TAGS or header or bool(words & ASIDE_NAMES) and name not in ("html", "body", *MAIN)))
+            open_.append((name, name in ASIDE_TAGS or header or bool(words & ASIDE_NAMES) and name not in ("html", "body") and not outer))
     yield from (Text(text, *where, after) for where, held in pieces.items() if (text := "".join(held)).strip())
 
 
@@ -176,12 +178,13 @@ def constants(wrapper: list[Node]) -> set[str]:
     """Texts that the template itself holds: those on more than half (at most 52 %, after `without_rare`) of the pages that have their place.
 
     Two pages are enough for that outside a main element, three inside. Where such texts make up most of what the
-    host's main elements hold, its pages are versions of one article, and what they share there is content.
+    host's main elements hold, its pages are versions of one article, and what they share there is content. Headings
+    in main elements are content too, however many articles have the same.
     """
     often = {t: pages for n in flat(wrapper) for t, pages in n.texts.items() if 2 * pages > n.pages and pages > 1 + t.startswith(MAIN)}
     shared = sum(pages * int(t.split("\t", 2)[1]) for t, pages in often.items() if t.startswith(MAIN))
     versions = 2 * shared > sum(n.chars for n in flat(wrapper))
-    return {t for t in often if not (versions and t.startswith(MAIN))}
+    return {t for t in often if not (t.startswith(MAIN) and (versions or HEADING.match(t)))}
 
 
 def main_parts(parts: Iterable[str | Text]) -> list[Text]:

@@ -229,3 +229,13 @@ def test_pipeline_keeps_columns_and_one_copy(spark, tmp_path):
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns and sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "3", "None"]
     assert corpus_pipeline.drop_repeated_lines(spark, docs, "").columns == docs.columns
+
+
+def test_quotes_headings_and_comments_in_pages(spark):
+    page = lambda i: (
+        f"<body><nav>Menu</nav><article><h2>Summary</h2><p data=it's>{words(i, 30)} don't</p><p title='a > b'>{words(100 + i, 20)}</p><p>Share this page</p>"
+        f"<article class='comment-body'><p>reader {words(200 + i, 5)}</p></article></article></body>"
+    )
+    pages = spark.createDataFrame([(i, "http://a/x", page(i)) for i in range(12)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in wrappers.extract_text(pages, wrappers.infer_wrappers(pages)).collect()}
+    assert found == {i: f"Summary {words(i, 30)} don't {words(100 + i, 20)}" for i in range(12)}
