@@ -18,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stratus.llm.common import slices, table, word_hashes
+from stratus.llm.common import mixed, slices, table, word_hashes
 
 #: Words are runs of 0-9, a-z and everything beyond ASCII; A-Z count as a-z, all else separates.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -43,6 +44,25 @@ def segment_schema(id_type: T.DataType) -> T.StructType:
     ])
 
 
+def index_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The index segments of batches of (id, text)."""
+    for batch in batches:
+        ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for lo, hi in slices(texts):
+            words = [index_words(t) for t in texts[lo:hi]]
+            hashes = word_hashes([w for doc in words for w in doc])
+            terms, counts = np.unique(hashes, return_counts=True)
+            packed = {
+                "ends": np.cumsum([len(w) for w in words]).astype(np.int32), "terms": terms, "lists": np.cumsum(counts).astype(np.int32),
+                "positions": np.argsort(hashes, kind="stable").astype(np.int32),
+            }
+            yield {"ids": ids[lo:hi]} | {k: v.tobytes() for k, v in packed.items()}
+
+
+def to_index(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
+
+
 def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Index segments of all documents. The frame can be written as a table and searched again later.
 
@@ -50,21 +70,12 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     schema = segment_schema(docs.schema[id_column].dataType)
     arrow = to_arrow_schema(schema)
+    index = lambda batches: (pa.RecordBatch.from_pylist([segment], schema=arrow) for segment in index_texts(batches))
+    return to_index(docs, id_column, text_column).mapInArrow(index, schema)
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for lo, hi in slices(texts):
-                words = [index_words(t) for t in texts[lo:hi]]
-                hashes = word_hashes([w for doc in words for w in doc])
-                terms, counts = np.unique(hashes, return_counts=True)
-                packed = [
-                    np.cumsum([len(w) for w in words]).astype(np.int32), terms, np.cumsum(counts).astype(np.int32),
-                    np.argsort(hashes, kind="stable").astype(np.int32),
-                ]
-                yield pa.RecordBatch.from_pylist([dict(zip(arrow.names, [ids[lo:hi], *(x.tobytes() for x in packed)]))], schema=arrow)
 
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text")).mapInArrow(index, schema)
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mixed(first * np.uint64(31) + second)
 
 
 class Phrases:
@@ -81,6 +92,23 @@ class Phrases:
         self.terms = np.zeros((len(holders), window), np.uint64)
         for row, phrase in enumerate(holders):
             self.terms[row, : len(phrase)] = phrase
+        # Phrases in order of their first two terms, so that a segment looks up only those that begin in it.
+        self.single = np.flatnonzero(self.lengths == 1)
+        longer = np.flatnonzero(self.lengths > 1)
+        pairs = pair_hashes(self.terms[longer, 0], self.terms[longer, 1]) if len(longer) else np.zeros(0, np.uint64)
+        self.by_pair = longer[np.argsort(pairs, kind="stable")]
+        self.pairs, counts = np.unique(pairs, return_counts=True)
+        self.pair_ends = np.cumsum(counts)
+
+    def beginning_in(self, terms: np.ndarray, lists: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Rows of the phrases whose first two terms follow each other in a segment, and of those of one term."""
+        words = np.empty(len(positions), np.uint64)
+        words[positions] = np.repeat(terms, np.diff(lists, prepend=0))
+        there = np.unique(pair_hashes(words[:-1], words[1:]))
+        at = np.searchsorted(self.pairs, there)
+        met = at[(at < len(self.pairs)) & (self.pairs[np.minimum(at, len(self.pairs) - 1)] == there)] if len(self.pairs) else at[:0]
+        starts = self.pair_ends[met - 1] * (met > 0)
+        return np.concatenate([self.single, *(self.by_pair[a:b] for a, b in zip(starts, self.pair_ends[met]))])
 
 
 def starts_of(lists: list[np.ndarray], slop: int) -> np.ndarray:
@@ -106,12 +134,14 @@ def search_segment(phrases: Phrases, slop: int, ends, terms, lists, positions) -
     found: dict = defaultdict(list)
     if not len(terms) or not len(phrases.terms):
         return found
-    at = np.minimum(np.searchsorted(terms, phrases.terms), len(terms) - 1)
-    padding = np.arange(phrases.terms.shape[1]) >= phrases.lengths[:, None]
+    rows = np.arange(len(phrases.terms)) if slop else phrases.beginning_in(terms, lists, positions)
+    wanted, lengths = phrases.terms[rows], phrases.lengths[rows]
+    at = np.minimum(np.searchsorted(terms, wanted), len(terms) - 1)
+    padding = np.arange(wanted.shape[1]) >= lengths[:, None]
     sizes = np.diff(lists, prepend=0)
-    for row in np.flatnonzero(((terms[at] == phrases.terms) | padding).all(axis=1)):
-        length = phrases.lengths[row]
-        slots = at[row, :length]
+    for place in np.flatnonzero(((terms[at] == wanted) | padding).all(axis=1)):
+        row, length = rows[place], lengths[place]
+        slots = at[place, :length]
         rarest_first = np.argsort(sizes[slots], kind="stable")
         low, high = starts_of([positions[lists[t] - sizes[t] : lists[t]] - np.int32(i) for i, t in zip(rarest_first, slots[rarest_first])], slop).T
         doc, last = np.searchsorted(ends, np.maximum(low, 0), "right"), high + length - 1
@@ -134,6 +164,35 @@ def merged(spans: list[tuple[int, int, bool]]) -> list[list]:
     return out
 
 
+def query_blocks(items: DataFrame, window: int, item_id_column: str, text_column: str, block_bytes: int) -> list[Broadcast]:
+    """The items' phrases in blocks of about `block_bytes` of text each."""
+    item = items.select(F.col(item_id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
+    blocks = max(1, math.ceil((item.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
+    rows = lambda k: item.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).collect()
+    phrases = (Phrases([(r["id"], None if r["text"] is None else bytes(r["text"])) for r in rows(k)], window) for k in range(blocks))
+    return [items.sparkSession.sparkContext.broadcast(p) for p in phrases]
+
+
+def report_schema(id_type: T.DataType, item_id_type: T.DataType) -> T.StructType:
+    match = T.StructType([T.StructField("item_id", item_id_type), T.StructField("start", T.IntegerType()), T.StructField("length", T.IntegerType()), T.StructField("exact", T.BooleanType())])
+    return T.StructType([T.StructField("id", id_type), T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()), T.StructField("matches", T.ArrayType(match))])
+
+
+def search_segments(segments: Iterator[dict], blocks: list[Broadcast], slop: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """One row for each document of the segments, with its matches from all blocks."""
+    for segment in segments:
+        ends, lists, positions = (np.frombuffer(segment[k], np.int32) for k in ("ends", "lists", "positions"))
+        terms, matches = np.frombuffer(segment["terms"], np.uint64), defaultdict(list)
+        for block in blocks:
+            for (doc, item_id), spans in search_segment(block.value, slop, ends, terms, lists, positions).items():
+                before = int(ends[doc - 1]) if doc else 0
+                matches[doc] += [{"item_id": item_id, "start": a - before, "length": b - a, "exact": e} for a, b, e in merged(spans)]
+        yield pa.RecordBatch.from_pylist([{
+            "id": i, "n_words": n, "matches": matches[d],
+            "n_hit": sum(b - a for a, b, _ in merged([(m["start"], m["start"] + m["length"], True) for m in matches[d]])),
+        } for d, (i, n) in enumerate(zip(segment["ids"], np.diff(ends, prepend=0).tolist()))], schema=schema)
+
+
 def find_matches(
     index: DataFrame, items: DataFrame, window: int = 13, slop: int = 0,
     item_id_column: str = "item_id", text_column: str = "text", block_bytes: int = 8 << 20,
@@ -148,53 +207,24 @@ def find_matches(
     their own ids.
 
     The items are a query set that every segment answers. They reach the executors in blocks of about
-    `block_bytes` of text, so no broadcast grows with them.
+    `block_bytes` of text, so no single broadcast grows with them.
     """
-    item = items.select(F.col(item_id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
-    blocks = max(1, math.ceil((item.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
-    match = T.StructType([
-        T.StructField("doc", T.IntegerType()), T.StructField("item_id", items.schema[item_id_column].dataType),
-        T.StructField("start", T.IntegerType()), T.StructField("length", T.IntegerType()), T.StructField("exact", T.BooleanType()),
-    ])
-    found = index.withColumn("matches", F.array().cast(T.ArrayType(match)))
-    arrow = to_arrow_schema(found.schema)
-
-    def search(phrases):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    ends, lists, positions = (np.frombuffer(row[k], np.int32) for k in ("ends", "lists", "positions"))
-                    for (doc, item_id), spans in search_segment(phrases.value, slop, ends, np.frombuffer(row["terms"], np.uint64), lists, positions).items():
-                        before = int(ends[doc - 1]) if doc else 0
-                        row["matches"] += [{"doc": doc, "item_id": item_id, "start": a - before, "length": b - a, "exact": e} for a, b, e in merged(spans)]
-                    yield pa.RecordBatch.from_pylist([row], schema=arrow)
-
-        return run
-
-    for k in range(blocks):
-        block = item.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).collect()
-        phrases = Phrases([(r["id"], None if r["text"] is None else bytes(r["text"])) for r in block], window)
-        found = found.mapInArrow(search(items.sparkSession.sparkContext.broadcast(phrases)), found.schema)
-
-    report = T.StructType([
-        T.StructField("id", index.schema["ids"].dataType.elementType), T.StructField("n_words", T.LongType()),
-        T.StructField("n_hit", T.LongType()), T.StructField("matches", T.ArrayType(T.StructType(match.fields[1:]))),
-    ])
-    report_arrow = to_arrow_schema(report)
+    blocks = query_blocks(items, window, item_id_column, text_column, block_bytes)
+    schema = report_schema(index.schema["ids"].dataType.elementType, items.schema[item_id_column].dataType)
+    arrow = to_arrow_schema(schema)
+    segments = lambda batches: (segment for batch in batches for segment in batch.to_pylist())
+    return index.mapInArrow(lambda batches: search_segments(segments(batches), blocks, slop, arrow), schema)
 
-    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.select(["ids", "ends", "matches"]).to_pylist():
-                matches = defaultdict(list)
-                for m in row["matches"]:
-                    matches[m.pop("doc")].append(m)
-                lengths = np.diff(np.frombuffer(row["ends"], np.int32), prepend=0).tolist()
-                yield pa.RecordBatch.from_pylist([{
-                    "id": i, "n_words": n, "matches": matches[d],
-                    "n_hit": sum(b - a for a, b, _ in merged([(m["start"], m["start"] + m["length"], True) for m in matches[d]])),
-                } for d, (i, n) in enumerate(zip(row["ids"], lengths))], schema=report_arrow)
 
-    return found.mapInArrow(by_document, report)
+def search_documents(
+    docs: DataFrame, items: DataFrame, window: int = 13, slop: int = 0, id_column: str = "doc_id", text_column: str = "text",
+    item_id_column: str = "item_id", item_text_column: str = "text", block_bytes: int = 8 << 20,
+) -> DataFrame:
+    """The same as `find_matches` over a new index of the documents, each segment searched where it is made and then dropped."""
+    blocks = query_blocks(items, window, item_id_column, item_text_column, block_bytes)
+    schema = report_schema(docs.schema[id_column].dataType, items.schema[item_id_column].dataType)
+    arrow = to_arrow_schema(schema)
+    return to_index(docs, id_column, text_column).mapInArrow(lambda batches: search_segments(index_texts(batches), blocks, slop, arrow), schema)
 
 
 def contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):
@@ -204,7 +234,7 @@ def contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document quotes, how many of its words they cover, and whether that contaminates it."""
-    found = find_matches(build_index(table(spark, data_dir, "documents")), table(spark, data_dir, "benchmark"))
+    found = search_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))
     return found.select(
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
