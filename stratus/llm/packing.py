@@ -9,6 +9,7 @@ cut only where its rest would leave its class's sequences less than 97 % full.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import cache
@@ -29,6 +30,17 @@ FILL = 0.97
 WORKERS_TOGETHER = 16
 #: Words that the tokenizer gets in one call.
 WORDS_TOGETHER = 200
+#: Words of Latin letters, with up to two punctuation marks after them, in UTF-8.
+PLAIN = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([.,;:!?]{0,2})")
+
+
+def byte_letters() -> dict[int, int]:
+    """The byte-level alphabet: visible Latin-1 characters stand for themselves, the other bytes for those from U+0100 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = byte_letters()
 
 
 def cut(tokens: int, capacity: int) -> list[int]:
@@ -48,14 +60,37 @@ class WordTokenizer:
 
     A text's ids are those of its words, joined. Words met lately are remembered: when the newer half of the memory
     is full, it becomes the older half, and what was in that is forgotten unless it was met again.
+
+    Many tokenizers take Latin letters as one piece in small letters, spell its bytes in the usual byte-level alphabet, and
+    take the punctuation after it as the next piece. Where a trial on all these letters shows so, such words go to
+    the tokenizer's model at once, past the much slower steps that normalise and split text.
     """
 
     def __init__(self, path: str, most_words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.newer, self.older, self.half = Tokenizer.from_file(path), {}, {}, most_words // 2
+        self.tokenizer, self.half, self.tails = Tokenizer.from_file(path), most_words // 2, {b"": b""}
+        self.forget()
         self.mark = self.ids(b"\1")[0]
+        letters = [c for c in map(chr, range(0x100)) if PLAIN.fullmatch(c.encode())]
+        trials = [f"{a}{c}{b}{tail}".encode() for c in letters for a, b, tail in (("a", "", ""), ("", "B", ","), ("th", "en", "?!"))]
+        self.plain = all(self.piece(PLAIN.fullmatch(w)) == np.array(self.ids(w), "<u4").tobytes() for w in trials)
+
+    def forget(self) -> None:
+        self.newer, self.older = {}, {}
+
+    def piece(self, word: re.Match) -> bytes:
+        """The ids of a plain word: those of its letters, then those of the punctuation after them."""
+        stem, tail = word.groups()
+        known = self.newer.get(stem)
+        if known is None:
+            spelled = stem.decode().lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [t.id for t in self.tokenizer.model.tokenize(spelled)]
+            known = struct.pack(f"<{len(ids)}I", *ids)
+        if tail not in self.tails:
+            self.tails[tail] = np.array(self.ids(tail), "<u4").tobytes()
+        return known + self.tails[tail]
 
     def encode(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Words with their ids. They are encoded as one text, in which a mark follows each word."""
@@ -76,6 +111,8 @@ class WordTokenizer:
         for word in set().union(*words) - newer.keys():
             if word in self.older:
                 newer[word] = self.older[word]
+            elif self.plain and (match := PLAIN.fullmatch(word)):
+                newer[word] = self.piece(match)
             else:
                 new.append(word)
         for k in range(0, len(new), WORDS_TOGETHER):
@@ -166,6 +203,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
                         start += size
                 if done:
                     yield rows(done)
+        encode.forget()  # the worker may wait for its next task for long
         left = [p | {"sequence_id": None, "offset": None, "group": -1 - worker // WORKERS_TOGETHER} for pieces in sequences.open.values() for p in pieces]
         if left:
             yield rows(left)
