@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.common import shared_folder, table
-from stratus.llm.decontamination import build_index, contaminated, find_matches
+from stratus.llm.decontamination import contaminated, search_documents
 from stratus.llm.line_dedup import deduplicate_lines
 from stratus.llm.ngram_join import similar_documents
 from stratus.llm.packing import pack_documents, piece_report
@@ -49,7 +49,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth are passages of the benchmark."""
     row = docs.select(F.struct("*").alias("doc"), row_key(docs).alias("key"))
-    found = find_matches(build_index(row.select("key", "doc.text"), "key"), table(spark, data_dir, "benchmark"))
+    found = search_documents(row.select("key", "doc.text"), table(spark, data_dir, "benchmark"), id_column="key")
     return row.join(found.where(contaminated()).select(F.col("id").alias("key")), "key", "left_anti").select("doc.*")
 
 
