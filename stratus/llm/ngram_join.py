@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +28,8 @@ from stratus.llm.components import connected_components
 
 #: n-grams that a task gathers before it deals them out.
 GATHERED = 2_000_000
+#: Earlier n-grams of its prefix that each n-gram of a set carries along; a fixed number, so that long texts stay linear.
+REMEMBERED = 16
 #: Bit masks that put the nodes of an n-gram in different orders; the first of each order is tried with all the others.
 PIVOTS = (0, -1, 0x5555555555555555, 0x3333333333333333)
 
@@ -205,14 +207,15 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column:
 
     labelled = postings.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = labelled.groupBy("gram").agg(F.min("component").alias("a"), F.max("component").alias("z")).where("a < z").select("gram")
-    # A pair meets in every n-gram that both prefixes hold, but counts only in the first: no earlier one is common.
-    open_ = labelled.join(apart, "gram").join(sets.select("node", "grams"), "node").withColumn("before", F.slice("grams", 1, F.col("place").cast("int"))).drop("grams")
+    # Pairs that meet in several n-grams count where they meet first, as far as the last few before it tell.
+    lately = Window.partitionBy("node").orderBy("place").rowsBetween(-REMEMBERED, -1)
+    open_ = labelled.join(apart, "gram").withColumn("before", F.collect_list("gram").over(lately))
     overlap_needed = F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent))
     pairs = open_.alias("x").join(open_.alias("y"), "gram").where(
         (F.col("x.component") < F.col("y.component"))
         & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-        & (F.least("x.place", "y.place") + 1 + F.least(F.col("x.size") - F.col("x.alone") - F.col("x.place"), F.col("y.size") - F.col("y.alone") - F.col("y.place")) - 1 >= overlap_needed)
-        & (F.least("x.place", "y.place") + 1 + suffix_bound("x", "y") >= overlap_needed)
+        & (F.least(F.col("x.size") - F.col("x.alone") - F.col("x.place"), F.col("y.size") - F.col("y.alone") - F.col("y.place")) >= overlap_needed)
+        & (1 + suffix_bound("x", "y") >= overlap_needed)
         & ~F.arrays_overlap("x.before", "y.before")
     ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     more = similar_pairs(pairs.join(tried, ["a", "b"], "left_anti"), sets, percent)
