@@ -166,7 +166,8 @@ def climate_zone_clusters(spark: SparkSession, data_dir: str, zones: int = 5) ->
         return cities.withColumn("zone", F.lit(0)).select(*columns)
     vectors = assembled(cities, list(profile), F.lit(True))
     scaled = StandardScaler(inputCol="features", outputCol="scaled", withMean=True).fit(vectors).transform(vectors)
-    found = checkpointed(KMeans(featuresCol="scaled", k=max(zones, 2), seed=1).fit(scaled).transform(scaled))
+    # Only the solver by rows copes with fewer different cities than zones.
+    found = checkpointed(KMeans(featuresCol="scaled", k=max(zones, 2), seed=1, solver="row").fit(scaled).transform(scaled))
     warmth = found.groupBy("prediction").agg(F.avg("avg_temperature").alias("warmth")).orderBy("warmth", "prediction").collect()
     number = F.array_position(F.array(*(F.lit(r["prediction"]) for r in warmth)), F.col("prediction")).cast("int")
     return found.withColumn("zone", number).select(*columns)

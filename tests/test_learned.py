@@ -82,6 +82,11 @@ def test_cities_of_one_climate_share_a_zone(spark, weather):
     assert found == {c: 1 if c[0] == "a" else 2 for c in CITIES}
 
 
+def test_more_zones_than_cities(spark, weather):
+    found = [r["zone"] for r in learned.climate_zone_clusters(spark, weather, zones=20).collect()]
+    assert len(found) == len(CITIES) and set(found) == set(range(1, max(found) + 1))
+
+
 @pytest.mark.parametrize("name", ["clear_sky_classifier", "next_day_temperature_forecast", "temperature_gap_imputation_model", "climate_zone_clusters"])
 def test_empty_feeds_give_empty_results(spark, nothing, weather, name):
     empty = getattr(learned, name)(spark, nothing)
