@@ -18,6 +18,7 @@ MODULES = [
     "stratus.plans.country_stats",
     "stratus.plans.excursion",
     "stratus.plans.history",
+    "stratus.plans.month_report",
     "stratus.plans.network",
     "stratus.plans.quality",
     "stratus.plans.robust",
