@@ -24,6 +24,7 @@ MODULES = [
     "stratus.plans.robust",
     "stratus.plans.series",
     "stratus.plans.stations",
+    "stratus.plans.sunshine",
     "stratus.streaming.jobs",
 ]
 

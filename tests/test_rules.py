@@ -8,6 +8,7 @@ from stratus.operators.temporal import localize, with_time
 from stratus.plans.clear_sky import daily_clear_hours_frame
 from stratus.plans.country_stats import country_monthly_stats_frame
 from stratus.plans.excursion import midday_seasons_frame, seasonal_excursion_frame
+from stratus.plans.sunshine import sun_is_up
 
 FEED = "datetime string, city string, {0} double"
 REG = "city string, country string, latitude double, longitude double"
@@ -85,3 +86,12 @@ def test_excursion_is_signed_per_year_and_null_without_a_season(spark):
     assert got[("A", 2016)].thermal_excursion == -5.0
     assert got[("A", 2017)].thermal_excursion == 30.0
     assert got[("B", 2017)].cold is None and got[("B", 2017)].thermal_excursion is None
+
+
+def test_sun_is_up_by_day_and_all_day_in_a_polar_summer(spark):
+    rows = [
+        ("2017-03-21 12:00:00", 0.0, 0.0, True), ("2017-03-21 00:00:00", 0.0, 0.0, False), ("2017-03-21 00:00:00", 0.0, 180.0, True),
+        ("2017-06-21 00:00:00", 80.0, 0.0, True), ("2017-12-21 12:00:00", 80.0, 0.0, False), ("2017-12-21 00:00:00", -80.0, 0.0, True),
+    ]
+    hours = with_time(spark.createDataFrame(rows, "datetime string, latitude double, longitude double, up boolean"))
+    assert hours.where(sun_is_up("time", "latitude", "longitude") != F.col("up")).count() == 0
