@@ -8,6 +8,8 @@ need no special treatment, and cubes are joined by equality.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +27,12 @@ def cube(km: float, latitude: str = "latitude", longitude: str = "longitude") ->
     return {f"cube_{name}": F.floor(axis * EARTH_RADIUS_KM / km) for name, axis in axes.items()}
 
 
-def pairs_within(left: DataFrame, right: DataFrame, km: float, farthest: float | None = None) -> DataFrame:
+def pairs_within(left: DataFrame, right: DataFrame, km: float, farthest: float | None = None, alike: Sequence[str] = ()) -> DataFrame:
     """Pairs of places at most `farthest` (by default `km`) apart that meet in cubes of side `km`.
 
     Both sides have `latitude` and `longitude`. Returns the left side's columns, the right side's others and
-    distance_km. All pairs within `km` are found; farther ones only where their cubes touch.
+    distance_km. All pairs within `km` are found; farther ones only where their cubes touch. Pairs must agree in the
+    columns `alike`, which both sides have.
     """
     cubes = ["cube_x", "cube_y", "cube_z"]
     around = F.array(*(F.lit(d) for d in (-1, 0, 1)))
@@ -38,10 +41,15 @@ def pairs_within(left: DataFrame, right: DataFrame, km: float, farthest: float |
     for name in cubes:
         theirs = theirs.withColumn("shift", F.explode(around)).withColumn(name, F.col(name) + F.col("shift")).drop("shift")
     distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("their_latitude"), F.col("their_longitude"))
-    pairs = left.withColumns(cube(km)).join(theirs, cubes).withColumn("distance_km", distance)
+    pairs = left.withColumns(cube(km)).join(theirs, [*cubes, *alike]).withColumn("distance_km", distance)
     return pairs.where(F.col("distance_km") <= (km if farthest is None else farthest)).drop(*cubes, "their_latitude", "their_longitude")
 
 
+def straight_km(distance_km: Column | str) -> Column:
+    """Length of the straight line between two places that are so far apart along the surface."""
+    return 2 * EARTH_RADIUS_KM * F.sin((F.col(distance_km) if isinstance(distance_km, str) else distance_km) / (2 * EARTH_RADIUS_KM))
+
+
 def nearest_cities(places: DataFrame, count: int) -> DataFrame:
     """The `count` nearest other cities of each city, or all if there are fewer: city, neighbor, distance_km.
 
@@ -59,8 +67,7 @@ def nearest_cities(places: DataFrame, count: int) -> DataFrame:
         best = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
         if not last:
             # Outside the searched cubes, the straight line to a place is longer than a cube's side.
-            straight = 2 * EARTH_RADIUS_KM * F.sin(F.col("distance_km") / (2 * EARTH_RADIUS_KM))
-            best = best.withColumn("done", F.max(F.when(F.col("place") == count, straight < km)).over(Window.partitionBy("city"))).where("done")
+            best = best.withColumn("done", F.max(F.when(F.col("place") == count, straight_km("distance_km") < km)).over(Window.partitionBy("city"))).where("done")
         found.append(checkpointed(best.select("city", "neighbor", "distance_km")))
         if last:
             break

@@ -13,8 +13,10 @@ from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
 MODULES = [
+    "stratus.plans.analogs",
     "stratus.plans.clear_sky",
     "stratus.plans.climate",
+    "stratus.plans.configured",
     "stratus.plans.country_stats",
     "stratus.plans.excursion",
     "stratus.plans.history",
@@ -25,6 +27,7 @@ MODULES = [
     "stratus.plans.series",
     "stratus.plans.stations",
     "stratus.plans.sunshine",
+    "stratus.plans.zone_filling",
     "stratus.streaming.jobs",
 ]
 
