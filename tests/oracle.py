@@ -18,6 +18,7 @@ TABLES = (
     "city_attributes",
     "city_timezones",
     "station_names",
+    "events",
 )
 
 
