@@ -18,8 +18,10 @@ import hashlib
 import html
 import pickle
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -37,7 +39,11 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 #: Elements that are never part of an article's text.
 ASIDE_TAGS = {"nav", "aside", "footer", "form", "button", "select", "iframe", "menu", "dialog", "head"}
 #: Words in class, id or role that mark menus, notices, adverts and readers' comments.
-ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "footer", "menu", "modal", "nav", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe"}
+ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "footer", "menu", "modal", "nav", "navigation", "newsletter", "notice", "popup", "promo", "share", "sidebar", "social", "sponsored", "subscribe"}
+#: Names made of these words alone mark links to related pages; `related-work` may be a part of the article.
+RELATED_NAMES = {"related", "post", "posts", "article", "articles", "story", "stories", "link", "links", "content", "news", "reading", "reads", "topics", "pages", "items", "products", "videos", "more", "list", "box", "block", "widget", "section", "container", "wrapper"}
+#: Repeated groups of up to this many parts are looked for size by size, longer ones where their last parts stood before.
+SHORT_GROUP, LAST_PARTS = 24, 12
 #: Elements within a line of text; all others begin a new block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -59,6 +65,13 @@ class Text(NamedTuple):
         return f"{self.inside}{self.after}\t{len(text)}\t{text if len(text) <= 40 else '#' + hashlib.blake2b(text.encode('utf-8', 'replace'), digest_size=8).hexdigest()}"
 
 
+@lru_cache(4096)
+def stands_aside(value: str) -> bool:
+    """Whether a class, id or role names something that no article consists of."""
+    names = [set(re.findall("[a-z]+", name)) for name in value.lower().split()]
+    return any(words & ASIDE_NAMES or "related" in words and words <= RELATED_NAMES for words in names)
+
+
 def parts_of(page: str) -> Iterator[str | Text]:
     """The block tags and block texts of a page in order. Tags left open close with an element around them."""
     open_: list[tuple[str, bool]] = []
@@ -84,11 +97,10 @@ def parts_of(page: str) -> Iterator[str | Text]:
             if at is not None:
                 del open_[at:]
         elif name not in VOID and not token.endswith("/>"):
-            words = {w for v in marks for w in re.split(r"[^a-z]+", v.lower())}
             within = any(t in MAIN for t, _ in open_)
             header, outer = name == "header" and not within, name in MAIN and not within  # an article in an article may be a comment
             open_ = [x for x in open_ if x[0] != "p"] if name == "p" else open_
-            open_.append((name, name in ASIDE_TAGS or header or bool(words & ASIDE_NAMES) and name not in ("html", "body") and not outer))
+            open_.append((name, name in ASIDE_TAGS or header or any(map(stands_aside, marks)) and name not in ("html", "body") and not outer))
     yield from (Text(text, *where, after) for where, held in pieces.items() if (text := "".join(held)).strip())
 
 
@@ -115,21 +127,31 @@ def repeated(a: Node, b: Node) -> Node:
     return Node(a.key, a.texts | b.texts, tuple(map(repeated, a.group, b.group)), chars=a.chars + b.chars)
 
 
-def nodes_of(parts: Iterable[str | Text], longest: int = 24) -> list[Node]:
-    """A page's parts, with groups of up to `longest` that follow themselves folded into one."""
+def nodes_of(parts: Iterable[str | Text]) -> list[Node]:
+    """A page's parts, with groups that follow themselves folded into one."""
     nodes: list[Node] = []
+    ends: dict[tuple[str, ...], list[int]] = defaultdict(list)  # where the same last parts ended before
+    awaited: dict[int, list[int]] = defaultdict(list)  # where long groups would end that follow a folded one
     for part in parts:
         nodes.append(Node(part, {}) if isinstance(part, str) else Node("#", {} if part.aside else {part.entry(): 1}, chars=len(part.text) if part.inside and not part.aside else 0))
-        key = nodes[-1].key
-        for size in range(1, min(longest, len(nodes) - 1) + 1):
+        key, end = nodes[-1].key, len(nodes)
+        sizes = [*range(1, min(SHORT_GROUP, end - 1) + 1)]
+        if end > SHORT_GROUP:
+            before_here = ends[tuple(n.key for n in nodes[-LAST_PARTS:])]
+            sizes += [*awaited.pop(end, ()), *(end - e for e in before_here if end - e > SHORT_GROUP)]
+            before_here.append(end)
+        for size in sizes:
             before = nodes[-size - 1]
             if before.group and len(before.group) == size and before.group[-1].key == key and all(x.key == y.key for x, y in zip(before.group, nodes[-size:])):
                 nodes[-size - 1 :] = [before._replace(group=tuple(map(repeated, before.group, nodes[-size:])))]
-                break
-            if size > 1 and before.key == key and 2 * size <= len(nodes) and all(x.key == y.key for x, y in zip(nodes[-2 * size : -size], nodes[-size:])):
+            elif size > 1 and before.key == key and 2 * size <= end and all(nodes[-k].key == nodes[-k - size].key for k in range(1, size + 1)):
                 group = tuple(map(repeated, nodes[-2 * size : -size], nodes[-size:]))
                 nodes[-2 * size :] = [Node("(" + "".join(n.key for n in group) + ")+", {}, group)]
-                break
+            else:
+                continue
+            if size > SHORT_GROUP:
+                awaited[len(nodes) + size].append(size)
+            break
     return nodes
 
 

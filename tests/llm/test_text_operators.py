@@ -239,3 +239,18 @@ def test_quotes_headings_and_comments_in_pages(spark):
     pages = spark.createDataFrame([(i, "http://a/x", page(i)) for i in range(12)], "page_id long, url string, html string")
     found = {r["page_id"]: r["text"] for r in wrappers.extract_text(pages, wrappers.infer_wrappers(pages)).collect()}
     assert found == {i: f"Summary {words(i, 30)} don't {words(100 + i, 20)}" for i in range(12)}
+
+
+def test_names_with_another_meaning_do_not_hide_parts_of_an_article():
+    page = lambda name: f"<article><p>one</p><div class='wide {name}'>two</div></article>"
+    assert {n: wrappers.main_text(page(n), set()) for n in ("related-work", "related", "related-posts", "unrelated", "share-buttons")} == {
+        "related-work": "one two", "related": "one", "related-posts": "one", "unrelated": "one two", "share-buttons": "one",
+    }
+
+
+@pytest.mark.parametrize("parts", [2, 9, 40])
+@pytest.mark.parametrize("copies", [2, 3, 7])
+def test_repeated_groups_of_any_length_are_folded(parts, copies):
+    group = "".join(f"<h{1 + k * k % 6} class='c{k % 7}'>" for k in range(parts)) + "<hr>"
+    nodes = wrappers.nodes_of(wrappers.parts_of("<ul>" + group * copies + "<table>"))
+    assert [len(n.group) for n in nodes] == [0, parts + 1, 0]
