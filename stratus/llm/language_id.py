@@ -91,15 +91,18 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train_network(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", most_texts: int = 1000) -> ByteNetwork | None:
-    """A network trained on three windows of each of up to `most_texts` texts per language, chosen by hash.
+    """A network trained on three windows of each of up to `most_texts` different texts per language, chosen by hash.
 
     Rows without a text or a language are left out; without any other, there is no network.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
+    # The first texts of a language are among the first of its shares, so no task gets all that the scans send.
+    share, first = F.pmod("text", F.lit(256)), ["text", "parts"]
+    of_share, of_language = (F.row_number().over(Window.partitionBy("lang", *by).orderBy(*first)) for by in ([share], []))
     known = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
     part = lambda share: F.substring(F.col("text"), (F.length("text") * share).cast("int") + 1, F.lit(WINDOW)).cast("binary")
-    known = known.select("lang", F.array(*(part(x) for x in (0.0, 0.4, 0.8))).alias("parts"), F.xxhash64("text").alias("text"))
-    sample = sorted((r["lang"], bytes(p)) for r in known.withColumn("rank", rank).where(F.col("rank") <= most_texts).collect() for p in r["parts"] if p)
+    known = known.select("lang", F.array(*(part(x) for x in (0.0, 0.4, 0.8))).alias("parts"), F.xxhash64("text").alias("text")).distinct()
+    chosen = known.withColumn("rank", of_share).where(F.col("rank") <= most_texts).withColumn("rank", of_language).where(F.col("rank") <= most_texts)
+    sample = sorted((r["lang"], bytes(p)) for r in chosen.collect() for p in r["parts"] if p)
     if not sample:
         return None
     languages = sorted({lang for lang, _ in sample})
