@@ -190,9 +190,15 @@ def reading_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_hour_gaps(spark: SparkSession, data_dir: str, min_hours: int = MIN_GAP_HOURS) -> DataFrame:
     """Outages of at least ``min_hours`` consecutive UTC hours inside each feed's reporting period."""
     rows = _tagged_feeds(spark, data_dir).where(_has_value())
-    slots = rows.select("feed", "city", hour_number(hour_slot("time")).alias("h")).distinct()
-    w = Window.partitionBy("feed", "city").orderBy("h")
-    gaps = slots.withColumn("prev", F.lag("h").over(w)).where(F.col("h") - F.col("prev") - 1 >= min_hours)
+    hours = rows.select("feed", "city", hour_number(hour_slot("time")).alias("h"))
+    # A day's hours are the bits of one number, so that tasks hold and sort a row per day instead of one per hour.
+    bit = F.pow(F.lit(2), F.pmod("h", F.lit(24))).cast("int")
+    days = hours.groupBy("feed", "city", F.floor(F.col("h") / 24).alias("day")).agg(F.bit_or(bit).alias("observed"), F.max("h").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("feed", "city").orderBy("day"))
+    held = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda k: F.getbit("observed", k) == 1)
+    days = days.withColumn("before", before).withColumn("held", F.transform(held, lambda k: F.col("day") * 24 + k))
+    steps = F.transform("held", lambda h, n: F.struct(F.when(n == 0, F.col("before")).otherwise(F.get("held", n - 1)).alias("prev"), h.alias("h")))
+    gaps = days.select("feed", "city", F.inline(F.filter(steps, lambda s: s["h"] - s["prev"] - 1 >= min_hours)))
     return gaps.select(
         "feed",
         "city",
