@@ -222,7 +222,9 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how many (time, city) keys appear in one, two, three or four feeds."""
-    keys = _tagged_feeds(spark, data_dir).groupBy("time", "city").agg(F.count_distinct("feed").alias("coverage"))
+    # Feeds are bits of one number: tasks hold a row per key, where distinct feeds would take one per key and feed.
+    bit = F.element_at(F.create_map(*(F.lit(x) for n, f in enumerate(FEEDS) for x in (f, 1 << n))), F.col("feed"))
+    keys = _tagged_feeds(spark, data_dir).groupBy("time", "city").agg(F.bit_count(F.bit_or(bit)).alias("coverage"))
     counts = [F.count_if(F.col("coverage") == n).alias(f"in_{n}") for n in range(1, len(FEEDS) + 1)]
     return keys.groupBy("city").agg(*counts, F.count(F.lit(1)).alias("keys"))
 
