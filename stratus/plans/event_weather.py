@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.rules import plausible
@@ -26,33 +27,44 @@ def slot(time: str):
 def hourly_readings(readings: DataFrame, metric: str, slots: DataFrame) -> DataFrame:
     """Plausible readings in order of time, one array per city and hour of `slots`: metric, city, slot, readings.
 
-    A second holds one reading, the last received, then the greatest. So an array has at most 3600, however often a station sends.
+    There are few `slots`, one per hour of the calendar at most, so they go to the readings. A second holds one reading, the last received, then the greatest. So an array has at most 3600, however often a station sends.
     """
-    usable = valid_times(readings).where(plausible(metric, metric)).withColumn("slot", slot("time")).join(slots, "slot", "left_semi")
+    usable = valid_times(readings).where(plausible(metric, metric)).withColumn("slot", slot("time")).join(F.broadcast(slots), "slot", "left_semi")
     single = usable.groupBy("city", "slot", "time").agg(F.max(F.struct("ingested_at", metric))[metric].alias("value"))
     return single.groupBy("city", "slot").agg(F.sort_array(F.collect_list(F.struct("time", "value"))).alias("readings")).withColumn("metric", F.lit(metric))
 
 
+def last_of_nearest(moments: DataFrame, near: DataFrame, hourly: DataFrame) -> DataFrame:
+    """For each moment, the last reading in the hour up to it of the nearest city in `near` that has one."""
+    offers = moments.join(near, ["latitude", "longitude"]).withColumn("slot", F.explode(F.array("slot", F.col("slot") - 1))).join(hourly, ["metric", "city", "slot"])
+    age = lambda reading: F.unix_micros("time") - F.unix_micros(reading["time"])
+    last = F.get(F.reverse(F.filter("readings", lambda reading: age(reading).between(0, MICROS_PER_HOUR))), F.lit(0))
+    offers = offers.withColumn("last", last).where("last IS NOT NULL").withColumn("age", age(F.col("last")))
+    best = offers.groupBy(*MOMENT).agg(F.min(F.struct("distance_km", "city", "age", "last")).alias("best"))
+    return best.select(*MOMENT, "best.city", "best.distance_km", F.col("best.last.time").alias("reading_time"), "best.last.value")
+
+
 def last_nearby(moments: DataFrame, hourly: DataFrame, places: DataFrame) -> DataFrame:
     """For each moment, the nearest city with a reading in the hour up to it, and the last such reading.
 
-    Cities near the events' places are found first, then looked up by hour. Moments without an answer near enough
-    go on to a wider search; those at hours in which nobody reported are left out before.
+    Cities near the events' places are found first, then looked up by hour. Most moments are answered by the city
+    nearest to their place, so it is asked alone, and only what it leaves open is compared with the readings of all
+    others around. Moments without an answer near enough go on to a wider search; those at hours in which nobody
+    reported are left out before.
     """
     reported = hourly.select("metric", F.explode(F.array("slot", F.col("slot") + 1)).alias("slot")).distinct()
     open_ = checkpointed(moments.withColumn("slot", slot("time")).join(reported, ["metric", "slot"], "left_semi"))
     places = checkpointed(places.join(hourly.select("city").distinct(), "city", "left_semi"))
     found = []
-    for km in SEARCH_KM:
+    order = Window.partitionBy("latitude", "longitude").orderBy("distance_km", "city")
+    for km, nearest in product(SEARCH_KM, (True, False)):
         near = pairs_within(open_.select("latitude", "longitude").distinct(), places, km, farthest=float("inf"))
-        near = near.groupBy("latitude", "longitude", "city").agg(F.min("distance_km").alias("distance_km"))
-        offers = open_.join(near, ["latitude", "longitude"]).withColumn("slot", F.explode(F.array("slot", F.col("slot") - 1))).join(hourly, ["metric", "city", "slot"])
-        age = lambda reading: F.unix_micros("time") - F.unix_micros(reading["time"])
-        last = F.get(F.reverse(F.filter("readings", lambda reading: age(reading).between(0, MICROS_PER_HOUR))), F.lit(0))
-        offers = offers.withColumn("last", last).where("last IS NOT NULL").withColumn("age", age(F.col("last")))
-        best = offers.groupBy(*MOMENT).agg(F.min(F.struct("distance_km", "city", "age", "last")).alias("best"))
-        best = best.select(*MOMENT, "best.city", "best.distance_km", F.col("best.last.time").alias("reading_time"), "best.last.value")
+        near = near.groupBy("latitude", "longitude", "city").agg(F.min("distance_km").alias("distance_km")).withColumn("place", F.row_number().over(order))
+        near = near.where(F.col("place") == 1 if nearest else F.col("place") > 1).drop("place")
+        best = last_of_nearest(open_, near, hourly)
         found.append(checkpointed(best if km == SEARCH_KM[-1] else best.where(straight_km("distance_km") < km)))
+        if found[-1].isEmpty():
+            continue
         open_ = checkpointed(open_.join(found[-1], MOMENT, "left_anti"))
         if open_.isEmpty():
             break

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus.operators.geo import EARTH_RADIUS_KM
-from stratus.plans import configured
+from stratus.plans import configured, event_weather
 from stratus.plans.event_weather import hourly_readings, last_nearby, slot
 from stratus.plans.wide import profile_wide_export
 
@@ -45,3 +45,19 @@ def test_one_odd_cell_changes_the_type_of_its_column_only(spark, tmp_path):
     (tmp_path / "wide.csv").write_text('datetime,a,b,c,A\n2016-01-01 00:00:00,1.5,-2e3,,""\n2016-01-01 01:00:00,.5, 7,,+1.\n')
     rows = profile_wide_export(spark, str(tmp_path / "wide.csv")).collect()
     assert {r[0]: tuple(r)[1:] for r in rows} == {"a": (2, 2, 2, "double"), "b": (2, 2, 1, "string"), "c": (2, 0, 0, "empty"), "A": (2, 1, 1, "double")}
+
+
+def test_only_moments_that_the_nearest_city_leaves_open_are_compared_with_others(spark, monkeypatch):
+    # made-up places: A is the nearest to the event but silent in the second hour, when B answers
+    at = [datetime.datetime(2017, 1, 1, 5, 30), datetime.datetime(2017, 1, 1, 9, 30)]
+    moments = spark.createDataFrame([("temperature", t, 40.0, -100.0) for t in at], "metric string, time timestamp, latitude double, longitude double")
+    places = spark.createDataFrame([("A", 40.1, -100.0), ("B", 40.2, -100.0), ("C", 40.3, -100.0)], "city string, latitude double, longitude double")
+    read = [("A", 5, 1.0), ("B", 5, 2.0), ("B", 9, 3.0), ("C", 9, 4.0)]
+    rows = [("temperature", city, datetime.datetime(2017, 1, 1, hour), value) for city, hour, value in read]
+    readings = spark.createDataFrame(rows, "metric string, city string, time timestamp, value double")
+    hourly = readings.select("metric", "city", event_weather.slot("time").alias("slot"), F.array(F.struct("time", "value")).alias("readings"))
+    asked, ask = [], event_weather.last_of_nearest
+    monkeypatch.setattr(event_weather, "last_of_nearest", lambda m, near, h: asked.append((m.count(), near.count())) or ask(m, near, h))
+    found = event_weather.last_nearby(moments, hourly, places).collect()
+    assert sorted((r.time, r.city, r.value) for r in found) == [(at[0], "A", 1.0), (at[1], "B", 3.0)]
+    assert asked == [(2, 1), (1, 2)]
