@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.rules import RAIN_LABELS, plausible
-from stratus.functions.time import MICROS_PER_HOUR, hour_slot, hour_start, utc_date
+from stratus.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, hour_slot, hour_start, utc_date
 from stratus.operators.quality import latest_per_key
 from stratus.operators.runs import day_number, hour_number, with_island
 from stratus.operators.stations import attach_country
@@ -156,13 +156,19 @@ def gap_fill_interpolation(spark: SparkSession, data_dir: str, max_gap: int = GA
 
 
 def rolling_24h_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading with the mean of its city's readings over the trailing 24 hours (inclusive)."""
+    """Each reading with the mean of its city's readings over the trailing 24 hours (inclusive).
+
+    What was read up to a day ago is taken from what was read up to now. Both totals run along with the rows, so the
+    work doesn't grow with the number of readings in a day. They are decimals, which leave no rounding error behind.
+    """
     latest = _latest_usable(spark, data_dir, "temperature")
-    day = 86_400 * 1_000_000
+    exact = F.col("temperature").cast("decimal(20,14)")
 
     def measures(w):
-        frame = w.rangeBetween(-day + 1, 0)
-        return {"mean_24h": F.avg("temperature").over(frame), "readings_24h": F.count(F.lit(1)).over(frame)}
+        now, day_ago = (w.rangeBetween(Window.unboundedPreceding, end) for end in (0, -MICROS_PER_DAY))
+        readings = F.count(F.lit(1)).over(now) - F.count(F.lit(1)).over(day_ago)
+        total = F.sum(exact).over(now) - F.coalesce(F.sum(exact).over(day_ago), F.lit(0))
+        return {"mean_24h": total.cast("double") / readings, "readings_24h": readings}
 
     return trailing_window(latest, "city", "time", 86_400, measures).select(
         "city", "time", "temperature", "mean_24h", "readings_24h"

@@ -75,3 +75,11 @@ def test_scans_read_only_needed_columns(spark, odd):
 
     plan = plan_text(clear_sky.clear_spring_cities(spark, odd))
     assert "ReadSchema: struct<datetime:string,city:string,weather_description:string>" in plan
+
+
+def test_trailing_means_keep_running_totals(spark, odd):
+    from stratus.plans import series
+
+    # A frame that starts anew at every row is summed anew, so its cost would grow with the readings in a day.
+    plan = plan_text(series.rolling_24h_mean_temperature(spark, odd))
+    assert plan.count("specifiedwindowframe(") == plan.count("specifiedwindowframe(RangeFrame, unboundedpreceding$()") > 0
