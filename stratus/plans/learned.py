@@ -119,6 +119,16 @@ def next_day_temperature_forecast(spark: SparkSession, data_dir: str, learn_shar
     return forecast.select("city", "date", (F.col("temperature") + F.col("prediction")).alias("forecast"), "actual", F.col("temperature").alias("day_before"))
 
 
+def hourly_grid(spans: DataFrame) -> DataFrame:
+    """Every hour (`time`) of each city from its `first` to its `last` second, a full hour.
+
+    The spans are few, but their hours aren't. A given number of partitions keeps Spark from merging them into one task.
+    """
+    partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = F.transform(F.sequence("first", "last", F.lit(3600).cast("long")), F.timestamp_seconds)
+    return spans.repartition(partitions, "city", "first").select("city", F.explode(starts).alias("time"))
+
+
 def temperature_gap_imputation_model(spark: SparkSession, data_dir: str, neighbors: int = 5, folds: int = 10) -> DataFrame:
     """Estimates for the hours without a temperature between a city's first and last reading: city, time, estimate, actual.
 
@@ -129,8 +139,7 @@ def temperature_gap_imputation_model(spark: SparkSession, data_dir: str, neighbo
     hours = checkpointed(hourly_weather(spark, data_dir))
     second = F.unix_seconds("time")
     spans = hours.where("temperature IS NOT NULL").groupBy("city").agg(F.min(second).alias("first"), F.max(second).alias("last"))
-    starts = F.transform(F.sequence("first", "last", F.lit(3600).cast("long")), F.timestamp_seconds)
-    grid = spans.select("city", F.explode(starts).alias("time"))
+    grid = hourly_grid(spans)
     hidden = F.pmod(F.crc32(F.concat_ws("|", "city", second.cast("string"))), F.lit(folds)) == 0
     seen = grid.join(hours, ["city", "time"], "left").withColumn("actual", F.col("temperature")).withColumn("temperature", F.when(~hidden, F.col("temperature")))
     wall = utc_wall_clock("time")
@@ -144,7 +153,8 @@ def temperature_gap_imputation_model(spark: SparkSession, data_dir: str, neighbo
     compared = checkpointed(compared.select("city", "time", "actual", "usual", "departure", *departures))
     nearest = nearest_cities(locations(read_registry(spark, data_dir)).join(spans, "city", "left_semi"), neighbors).select("city", "neighbor")
     theirs = compared.where("departure IS NOT NULL").select(F.col("city").alias("neighbor"), "time", F.col("departure").alias("theirs"))
-    nearby = nearest.join(theirs, "neighbor").groupBy("city", "time").agg(F.avg("theirs").alias("nearby"))
+    # Cities that share an hour are kept together, so that each mean is formed where its readings are.
+    nearby = theirs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "time").join(F.broadcast(nearest), "neighbor").groupBy("city", "time").agg(F.avg("theirs").alias("nearby"))
     rows = compared.join(nearby, ["city", "time"], "left").withColumn("nearby", F.coalesce("nearby", F.lit(0.0)))
     estimated = predicted(rows, LinearRegression(labelCol="departure", regParam=1e-3), ["nearby", *departures], F.col("departure").isNotNull())
     return estimated.select("city", "time", (F.col("usual") + F.col("prediction")).alias("estimate"), "actual")

@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.plans import learned
 from stratus.sources.feeds import FEEDS, REGISTRY_SCHEMA, ZONES_SCHEMA, feed_schema
@@ -92,3 +93,11 @@ def test_empty_feeds_give_empty_results(spark, nothing, weather, name):
     empty = getattr(learned, name)(spark, nothing)
     assert empty.collect() == []
     assert empty.columns == getattr(learned, name)(spark, weather).columns
+
+
+def test_hours_of_many_cities_are_made_in_many_tasks(spark):
+    readings = spark.range(400).selectExpr("concat('c', id % 200) AS city", "id % 2 * 36000 AS second")
+    spans = readings.groupBy("city").agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    tasks = learned.hourly_grid(spans).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 200 * 11
+    assert max(t["count"] for t in tasks) < 200 * 11 / 2
